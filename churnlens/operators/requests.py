@@ -1,10 +1,11 @@
 """Scoring requests as data: deduplicate, parse, classify, explode, answer.
 
-A request body is ``{"instances": [{feature: value, ...}, ...]}``.  Parsing
-works on VARIANT values and array higher-order functions, so a request is
-parsed, classified and answered inside its own row: no explode, join or
-shuffle is needed to decide its HTTP status.  Only the deduplication of the
-log shuffles, by ``request_id``.
+A request body is ``{"instances": [{feature: value, ...}, ...]}``.  Bodies
+are parsed as VARIANT values; the instances are exploded once into plain
+per-instance columns, and request-level facts are aggregated back by
+request_id.  The deduplication of the log is the only shuffle: it
+hash-partitions by request_id, and every later aggregation and join on
+request_id reuses that partitioning.
 """
 
 from __future__ import annotations
@@ -50,107 +51,120 @@ def dedupe_requests(log: DataFrame) -> DataFrame:
         (~F.col("_first").eqNullSafe(F.col("_last"))).alias("conflicting"))
 
 
-def _instance(spec: FeatureSpec, e: Column) -> Column:
-    """One instance element parsed into numbers and key lists."""
-    m = as_object(e)
-    names = F.array(*[F.lit(n) for n in spec.request_names])
-    fields = [m.isNotNull().alias("is_object")]
-    for f in spec.features:
-        fields.append(numeric_value(F.element_at(m, F.lit(f.request))).alias(f.name))
-    fields.append(integer_value(F.element_at(m, F.lit(spec.key))).alias(spec.key))
-    keys = F.coalesce(F.map_keys(m), F.array().cast("array<string>"))
-    fields.append(F.array_sort(F.filter(keys, lambda k: ~F.array_contains(names, k))).alias("extra_keys"))
-    fields.append(F.when(m.isNull(), F.array().cast("array<string>"))
-                  .otherwise(F.filter(names, lambda n: ~F.map_contains_key(m, n))).alias("missing"))
-    kinds = []
-    for f in spec.features:
-        v = F.element_at(m, F.lit(f.request))
-        kinds.append(json_type(v))
-    fields.append(F.array(*kinds).alias("kinds"))
-    return F.struct(*fields)
-
-
 def parse_requests(requests: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Add the parse of each body.
+    """Add the request-level parse of each body.
 
     Columns added: json_ok, is_object, has_instances, instances_type,
-    instance_count, media_ok and ``instances`` (array of parsed elements,
-    null unless the value of 'instances' is an array).
+    instance_count, media_ok and ``_elements`` (the instances as
+    ``array<variant>``, null unless 'instances' holds an array).
     """
-    v = parse_single_json(F.col("body"))
     media = F.lower(F.trim(F.split(F.col("content_type"), ";").getItem(0)))
+    top = F.col("_top")
     return (requests
-            .withColumn("_v", v)
+            .withColumn("_v", parse_single_json(F.col("body")))
             .withColumn("_top", as_object(F.col("_v")))
-            .withColumn("_inst", F.when(F.map_contains_key(F.col("_top"), F.lit("instances")),
-                                        F.element_at(F.col("_top"), F.lit("instances"))))
-            .withColumn("_arr", as_array(F.col("_inst")))
+            .withColumn("_inst", F.when(F.map_contains_key(top, F.lit("instances")),
+                                        F.element_at(top, F.lit("instances"))))
+            .withColumn("_elements", as_array(F.col("_inst")))
             .select("*",
                     F.col("_v").isNotNull().alias("json_ok"),
-                    F.coalesce(F.col("_top").isNotNull(), F.lit(False)).alias("is_object"),
-                    F.coalesce(F.map_contains_key(F.col("_top"), F.lit("instances")), F.lit(False)).alias("has_instances"),
+                    F.coalesce(top.isNotNull(), F.lit(False)).alias("is_object"),
+                    F.coalesce(F.map_contains_key(top, F.lit("instances")), F.lit(False)).alias("has_instances"),
                     json_type(F.col("_inst")).alias("instances_type"),
-                    F.size(F.col("_arr")).alias("_size"),
-                    F.coalesce(media.rlike(r"^application/([^/;]*\+)?json$"), F.lit(False)).alias("media_ok"),
-                    F.transform(F.col("_arr"), lambda e: _instance(spec, e)).alias("instances"))
-            .withColumn("instance_count", F.when(F.col("_arr").isNotNull(), F.col("_size")).cast("int"))
-            .drop("_v", "_top", "_inst", "_arr", "_size"))
-
+                    F.when(F.col("_elements").isNotNull(), F.size("_elements")).cast("int").alias("instance_count"),
+                    F.coalesce(media.rlike(r"^application/([^/;]*\+)?json$"), F.lit(False)).alias("media_ok"))
+            .drop("_v", "_top", "_inst"))
 
-def classify(parsed: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Add http_status and error_code by the service's first matching rule."""
-    inst = F.col("instances")
-    t = F.col("instances_type")
-    any_non_object = F.exists(inst, lambda e: ~e["is_object"])
 
-    def absent_from(name: str):
-        return lambda e: F.array_contains(e["missing"], name)
+def explode_instances(parsed: DataFrame, keep: list[str], spec: FeatureSpec) -> DataFrame:
+    """One row per element of requests whose instances is an array.
 
-    absent_everywhere = F.lit(False)
+    Per element: position, is_object, the 13 features as doubles (canonical
+    names), subscriber_id, extra_keys (sorted), missing (feature order),
+    ``kinds`` (JSON type of each feature value) and ``usable`` (every feature
+    present, numeric and finite).  Plain column expressions, so whole-stage
+    code generation and common-subexpression elimination apply.
+    """
+    names = F.array(*[F.lit(n) for n in spec.request_names])
+    rows = (parsed.filter(F.col("_elements").isNotNull())
+            .select(*keep, F.posexplode("_elements").alias("position", "_e"))
+            .withColumn("_m", as_object(F.col("_e"))))
+    m = F.col("_m")
+    values = [F.element_at(m, F.lit(f.request)) for f in spec.features]
+    cols = [F.col("position").cast("int").alias("position"), m.isNotNull().alias("is_object")]
+    cols += [numeric_value(v).alias(f.name) for v, f in zip(values, spec.features)]
+    cols.append(integer_value(F.element_at(m, F.lit(spec.key))).alias(spec.key))
+    keys = F.coalesce(F.map_keys(m), F.array().cast("array<string>"))
+    cols.append(F.array_sort(F.filter(keys, lambda k: ~F.array_contains(names, k))).alias("extra_keys"))
+    cols.append(F.when(m.isNull(), F.array().cast("array<string>"))
+                .otherwise(F.filter(names, lambda n: ~F.map_contains_key(m, n))).alias("missing"))
+    cols.append(F.array(*[json_type(v) for v in values]).alias("kinds"))
+    out = rows.select(*keep, *cols)
+    usable = F.lit(True)
     for f in spec.features:
-        absent_everywhere = absent_everywhere | F.forall(inst, absent_from(f.request))
+        usable = usable & is_finite(F.col(f.name))
+    return out.withColumn("usable", usable)
 
-    def bad_value(e: Column) -> Column:
-        out = F.lit(False)
-        for f in spec.features:
-            out = out | ~is_finite(e[f.name])
-        return out
 
-    any_bad = F.exists(inst, bad_value)
+def instance_flags(instances: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Per request: whether any element is not an object, a feature is absent
+    from every element, or any value is missing, non-numeric or not finite."""
+    absent_everywhere = F.lit(False)
+    aggs = [F.count("*").alias("_elements_seen"),
+            F.bool_or(~F.col("is_object")).alias("_any_non_object"),
+            F.bool_or(~F.col("usable")).alias("_any_bad")]
+    for i, f in enumerate(spec.features):
+        aggs.append(F.bool_and(F.array_contains("missing", f.request)).alias(f"_absent{i}"))
+        absent_everywhere = absent_everywhere | F.col(f"_absent{i}")
+    g = instances.groupBy("request_id").agg(*aggs)
+    return g.select("request_id", "_any_non_object", "_any_bad", absent_everywhere.alias("_absent_everywhere"))
+
+
+def classify(parsed: DataFrame, spec: FeatureSpec, instances: DataFrame | None = None) -> DataFrame:
+    """Add http_status and error_code by the service's first matching rule.
+
+    Element-level facts come from an aggregation of the exploded instances
+    by request_id; both sides keep the request_id partitioning of the
+    deduplication, so the join adds no shuffle.
+    """
+    inst = instances if instances is not None else explode_instances(parsed, ["request_id"], spec)
+    flags = instance_flags(inst, spec)
+    t = F.col("instances_type")
 
     def answer(status: int, code: str | None) -> Column:
         return F.struct(F.lit(status).alias("s"), F.lit(code).cast("string").alias("c"))
 
+    missing_feature = ((F.col("instance_count") == 0) | F.coalesce(F.col("_any_non_object"), F.lit(False))
+                       | F.coalesce(F.col("_absent_everywhere"), F.lit(False)))
     status_code = (
         F.when(~F.col("media_ok"), answer(500, "unsupported_media_type"))
         .when(~F.col("json_ok"), answer(500, "malformed_json"))
         .when(~F.col("has_instances"), answer(400, "invalid_format"))
         .when(t.isin("null", "number", "boolean", "string"), answer(500, "invalid_value"))
         .when(t == "object", answer(400, "invalid_format"))
-        .when((F.col("instance_count") == 0) | any_non_object | absent_everywhere, answer(400, "missing_feature"))
-        .when(any_bad, answer(500, "invalid_value"))
+        .when(missing_feature, answer(400, "missing_feature"))
+        .when(F.coalesce(F.col("_any_bad"), F.lit(False)), answer(500, "invalid_value"))
         .otherwise(answer(200, None)))
-    return (parsed.withColumn("_sc", status_code)
+    return (parsed.join(flags, "request_id", "left")
+            .withColumn("_sc", status_code)
             .withColumn("http_status", F.col("_sc").getField("s").cast("int"))
             .withColumn("error_code", F.col("_sc").getField("c").cast("string"))
-            .drop("_sc"))
+            .drop("_sc", "_any_non_object", "_any_bad", "_absent_everywhere"))
 
 
-def explode_instances(parsed: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per element of requests whose instances is an array."""
-    return (parsed.filter(F.col("instances").isNotNull())
-            .select(*keep, F.posexplode("instances").alias("position", "_e"))
-            .select(*keep, F.col("position").cast("int").alias("position"), "_e.*"))
+def predictions_by_request(served: DataFrame, model: LinearModel, spec: FeatureSpec) -> DataFrame:
+    """Per request: one {prediction, probability_churn} per instance, in order.
 
-
-def predictions_array(model: LinearModel, spec: FeatureSpec) -> Column:
-    """Per request, one {prediction, probability_churn} per instance, in order."""
-
-    def one(e: Column) -> Column:
-        z = model.margin([e[f.name] for f in spec.features])
-        return F.struct(predict_label(z).alias("prediction"), predict_probability(z).alias("probability_churn"))
-
-    return F.transform(F.col("instances"), one)
+    Groups are requests (at most the instances of one body), gathered on the
+    request_id partitioning the instances already have.
+    """
+    z = model.margin([F.col(f.name) for f in spec.features])
+    item = F.struct(F.col("position"), predict_label(z).alias("prediction"),
+                    predict_probability(z).alias("probability_churn"))
+    return (served.groupBy("request_id").agg(F.sort_array(F.collect_list(item)).alias("_p"))
+            .select("request_id", F.transform("_p", lambda e: F.struct(e["prediction"].alias("prediction"),
+                                                                      e["probability_churn"].alias("probability_churn")))
+                    .alias("predictions")))
 
 
 def response_body(predictions: Column, error_code: Column) -> Column:

@@ -20,7 +20,7 @@ from churnlens.operators.monitoring import (
 from churnlens.operators.requests import dedupe_requests
 from churnlens.operators.responses import in_sample
 from churnlens.operators.scoring import predict_label, predict_probability
-from churnlens.plans.serving import classified, classified_requests, load_version, request_log, served_instances
+from churnlens.plans.serving import load_version, parse_log, parsed_log, request_log
 from churnlens.sources.tables import read_table
 from churnlens.spec import CHURN
 
@@ -36,8 +36,7 @@ def _served(spark: SparkSession, base_dir: str, sampled: bool = False) -> DataFr
     req = dedupe_requests(request_log(spark, base_dir))
     if sampled:
         req = req.filter(in_sample(F.col("request_id")))
-    inst = served_instances(classified(req), ["request_id", "client_id", "received_at"])
-    return inst.withColumn("day", F.to_date("received_at"))
+    return parse_log(req).served().withColumn("day", F.to_date("received_at"))
 
 
 def _baseline(spark: SparkSession, base_dir: str):
@@ -155,7 +154,7 @@ def instance_attributions(spark: SparkSession, base_dir: str, model_version: str
     """Every served instance's per-feature contribution to its margin."""
     model = load_version(spark, base_dir, model_version)
     _, stats, _ = _baseline(spark, base_dir)
-    inst = served_instances(classified_requests(spark, base_dir), ["request_id"])
+    inst = parsed_log(spark, base_dir, ()).served()
     return attributions(inst, model, stats, ["request_id", "position"]).select(
         "request_id", "position", "feature", "value", "attribution")
 
@@ -165,7 +164,7 @@ def top_churn_reasons(spark: SparkSession, base_dir: str, model_version: str = D
     """For each subscriber's latest served instance, the features raising its risk most."""
     model = load_version(spark, base_dir, model_version)
     _, stats, _ = _baseline(spark, base_dir)
-    inst = served_instances(classified_requests(spark, base_dir), ["request_id", "received_at"])
+    inst = parsed_log(spark, base_dir, ("received_at",)).served()
     latest = (inst.filter(F.col("subscriber_id").isNotNull())
               .groupBy("subscriber_id")
               .agg(F.max(F.struct("received_at", "request_id", "position", *CHURN.names)).alias("_l"))
@@ -183,8 +182,7 @@ def training_serving_skew(spark: SparkSession, base_dir: str) -> DataFrame:
               .groupBy("subscriber_id").agg(F.count("*").alias("_v"),
                                             F.first(F.struct(*CHURN.names)).alias("_s"))
               .filter(F.col("_v") == 1).select("subscriber_id", "_s"))
-    inst = served_instances(classified_requests(spark, base_dir), ["request_id"]).filter(
-        F.col("subscriber_id").isNotNull())
+    inst = parsed_log(spark, base_dir, ()).served().filter(F.col("subscriber_id").isNotNull())
     j = inst.join(stored, "subscriber_id")
     items = []
     for f in CHURN.features:

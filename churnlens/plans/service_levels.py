@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.json_values import as_object, is_json_number
-from churnlens.operators.requests import dedupe_requests, parse_requests
+from churnlens.operators.requests import dedupe_requests, explode_instances, parse_requests
 from churnlens.operators.responses import (
     error_text,
     http_failure,
@@ -166,28 +166,30 @@ def served_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Request instances paired with the element of the first response that answers them.
 
     The first response per request (earliest logged_at, responded_at, body)
-    must have status 200 and as many predictions as the request has instances.
+    must have status 200 and as many predictions as the request has
+    instances; element i answers instance i.
     """
-    req = parse_requests(dedupe_requests(read_table(spark, base_dir, "scoring_requests")), CHURN)
+    parsed = parse_requests(dedupe_requests(read_table(spark, base_dir, "scoring_requests")), CHURN)
+    inst = explode_instances(parsed, ["request_id", "received_at"], CHURN).select(
+        "request_id", "received_at", "position", "subscriber_id")
+    counts = parsed.select("request_id", "instance_count")
     first = (response_log(spark, base_dir).groupBy("request_id")
              .agg(F.min(F.struct("logged_at", "responded_at", "body", "http_status")).alias("_r")))
-    first = first.select("request_id", F.col("_r.http_status").alias("_status"),
-                         predictions_of(F.col("_r.body")).alias("_preds"))
-    j = (req.filter(F.col("instances").isNotNull()).join(first, "request_id")
-         .filter((F.col("_status") == 200) & (F.size("_preds") == F.col("instance_count"))))
-    pairs = j.select("request_id", "received_at",
-                     F.posexplode(F.arrays_zip(F.col("instances").alias("i"), F.col("_preds").alias("p")))
-                     .alias("position", "_z"))
+    first = (first.select("request_id", F.col("_r.http_status").alias("_status"),
+                          predictions_of(F.col("_r.body")).alias("_preds"))
+             .join(counts, "request_id")
+             .filter((F.col("_status") == 200) & (F.size("_preds") == F.col("instance_count")))
+             .select("request_id", "_preds"))
+    pairs = inst.join(first, "request_id").withColumn("_p", F.element_at("_preds", F.col("position") + 1))
 
     def member(name):
-        return F.element_at(as_object(F.col("_z.p")), F.lit(name))
+        return F.element_at(as_object(F.col("_p")), F.lit(name))
 
     pred = member("prediction")
     prob = member("probability_churn")
     pred_num = F.when(is_json_number(pred), F.try_variant_get(pred, "$", "double"))
     return pairs.select(
-        "request_id", "received_at", F.col("position").cast("int").alias("position"),
-        F.col("_z.i.subscriber_id").alias("subscriber_id"),
+        "request_id", "received_at", "position", "subscriber_id",
         F.when(pred_num.isin(0.0, 1.0), pred_num.cast("int")).alias("prediction"),
         F.when(is_json_number(prob), F.try_variant_get(prob, "$", "double")).alias("probability_churn"))
 

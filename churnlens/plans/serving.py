@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dataclasses import dataclass
+
 from churnlens.operators.requests import (
     classify,
     dedupe_requests,
     explode_instances,
     parse_requests,
-    predictions_array,
+    predictions_by_request,
     response_body,
 )
 from churnlens.operators.scoring import LinearModel, predict_label, predict_probability
@@ -30,19 +32,28 @@ def deduped(spark: SparkSession, base_dir: str) -> DataFrame:
     return dedupe_requests(request_log(spark, base_dir))
 
 
-def classified(requests: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
-    """Deduplicated requests with their parse, instances, status and error code."""
-    return classify(parse_requests(requests, spec), spec)
+@dataclass(frozen=True)
+class ParsedLog:
+    """Deduplicated requests with status, and their exploded instances."""
+
+    requests: DataFrame
+    instances: DataFrame
+
+    def served(self) -> DataFrame:
+        """Instances of requests answered with status 200."""
+        ok = self.requests.filter(F.col("http_status") == 200).select("request_id")
+        return self.instances.join(ok, "request_id", "left_semi")
 
 
-def classified_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return classified(deduped(spark, base_dir))
+def parse_log(requests: DataFrame, keep: tuple[str, ...] = ("client_id", "received_at"),
+              spec: FeatureSpec = CHURN) -> ParsedLog:
+    parsed = parse_requests(requests, spec)
+    inst = explode_instances(parsed, ["request_id", *keep], spec)
+    return ParsedLog(classify(parsed, spec, inst).drop("_elements"), inst)
 
 
-def served_instances(classified_df: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Instances of requests answered with status 200, one row each."""
-    keep = keep or ["request_id", "client_id", "received_at"]
-    return explode_instances(classified_df.filter(F.col("http_status") == 200), keep)
+def parsed_log(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ("client_id", "received_at")) -> ParsedLog:
+    return parse_log(deduped(spark, base_dir), keep)
 
 
 def load_version(spark: SparkSession, base_dir: str, version: str) -> LinearModel:
@@ -65,26 +76,28 @@ def parse_request_bodies(spark: SparkSession, base_dir: str) -> DataFrame:
 def request_instances(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per element of every request whose instances is a list."""
     p = parse_requests(deduped(spark, base_dir), CHURN)
-    return explode_instances(p, ["request_id"]).select(
+    return explode_instances(p, ["request_id"], CHURN).select(
         "request_id", "position", "is_object", *INSTANCE_FEATURES, "subscriber_id", "extra_keys", "missing")
 
 
 def classify_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """The HTTP status and error code the service returns for each request."""
-    return classified_requests(spark, base_dir).select("request_id", "http_status", "error_code")
+    return parsed_log(spark, base_dir, ()).requests.select("request_id", "http_status", "error_code")
 
 
-def answer_requests(classified_df: DataFrame, model: LinearModel, spec: FeatureSpec = CHURN) -> DataFrame:
-    preds = F.when(F.col("http_status") == 200, predictions_array(model, spec))
-    return (classified_df.withColumn("predictions", preds)
-            .select("request_id", "http_status", "error_code", "predictions",
-                    response_body(F.col("predictions"), F.col("error_code")).alias("response_body")))
+def answer_requests(log: ParsedLog, model: LinearModel, spec: FeatureSpec = CHURN) -> DataFrame:
+    """The service's response per request: predictions for status 200, else an error."""
+    preds = predictions_by_request(log.served(), model, spec)
+    answered = log.requests.join(preds, "request_id", "left")
+    p = F.when(F.col("http_status") == 200, F.col("predictions"))
+    return answered.select("request_id", "http_status", "error_code", p.alias("predictions"),
+                           response_body(p, F.col("error_code")).alias("response_body"))
 
 
 def score_request_log(spark: SparkSession, base_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
     """The service's answer to every logged request, with one stored model version."""
     model = load_version(spark, base_dir, model_version)
-    return answer_requests(classified_requests(spark, base_dir), model)
+    return answer_requests(parsed_log(spark, base_dir, ()), model)
 
 
 def score_instances(instances: DataFrame, model: LinearModel, spec: FeatureSpec = CHURN) -> DataFrame:
@@ -95,6 +108,6 @@ def score_instances(instances: DataFrame, model: LinearModel, spec: FeatureSpec
 def instance_scores(spark: SparkSession, base_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
     """Every accepted served instance scored, as a flat table."""
     model = load_version(spark, base_dir, model_version)
-    inst = served_instances(classified_requests(spark, base_dir))
+    inst = parsed_log(spark, base_dir).served()
     return score_instances(inst, model).select(
         "request_id", "position", "client_id", "received_at", "subscriber_id", "prediction", "probability_churn")
