@@ -172,3 +172,50 @@ def response_body(predictions: Column, error_code: Column) -> Column:
     ok = F.to_json(F.struct(predictions.alias("predictions")))
     err = F.to_json(F.struct(F.concat(F.lit("request rejected: "), error_code).alias("error")))
     return F.when(predictions.isNotNull(), ok).otherwise(err)
+
+
+def classify_inline(parsed: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Add http_status and error_code from each request row alone.
+
+    The same rules as :func:`classify`, evaluated with array functions over
+    the request's own elements instead of an aggregation by request_id, so
+    it is a stateless map that streaming queries can apply per micro-batch.
+    """
+    elements = F.col("_elements")
+
+    def feature_absent(name: str):
+        return lambda e: ~F.coalesce(F.map_contains_key(as_object(e), F.lit(name)), F.lit(False))
+
+    def bad(e: Column) -> Column:
+        m = as_object(e)
+        out = F.lit(False)
+        for f in spec.features:
+            out = out | ~is_finite(numeric_value(F.element_at(m, F.lit(f.request))))
+        return out
+
+    absent_everywhere = F.lit(False)
+    for f in spec.features:
+        absent_everywhere = absent_everywhere | F.forall(elements, feature_absent(f.request))
+    flags = (parsed.withColumn("_any_non_object", F.exists(elements, lambda e: as_object(e).isNull()))
+             .withColumn("_absent_everywhere", absent_everywhere)
+             .withColumn("_any_bad", F.exists(elements, bad)))
+    t = F.col("instances_type")
+
+    def answer(status: int, code: str | None) -> Column:
+        return F.struct(F.lit(status).alias("s"), F.lit(code).cast("string").alias("c"))
+
+    missing_feature = ((F.col("instance_count") == 0) | F.coalesce(F.col("_any_non_object"), F.lit(False))
+                       | F.coalesce(F.col("_absent_everywhere"), F.lit(False)))
+    status_code = (
+        F.when(~F.col("media_ok"), answer(500, "unsupported_media_type"))
+        .when(~F.col("json_ok"), answer(500, "malformed_json"))
+        .when(~F.col("has_instances"), answer(400, "invalid_format"))
+        .when(t.isin("null", "number", "boolean", "string"), answer(500, "invalid_value"))
+        .when(t == "object", answer(400, "invalid_format"))
+        .when(missing_feature, answer(400, "missing_feature"))
+        .when(F.coalesce(F.col("_any_bad"), F.lit(False)), answer(500, "invalid_value"))
+        .otherwise(answer(200, None)))
+    return (flags.withColumn("_sc", status_code)
+            .withColumn("http_status", F.col("_sc").getField("s").cast("int"))
+            .withColumn("error_code", F.col("_sc").getField("c").cast("string"))
+            .drop("_sc", "_any_non_object", "_any_bad", "_absent_everywhere"))
