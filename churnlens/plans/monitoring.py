@@ -57,6 +57,16 @@ def _thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce("min_rows", "_dm").alias("min_rows")))
 
 
+def _previous_day(daily: DataFrame, column: str):
+    """``column`` of the same feature on the previous calendar day, else null.
+
+    A lag over the small per-(day, feature) result, so the served-instance
+    pipeline runs once instead of once per side of a self-join.
+    """
+    w = Window.partitionBy("feature").orderBy("day")
+    return F.when(F.date_diff(F.col("day"), F.lag("day").over(w)) == 1, F.lag(column).over(w))
+
+
 # ---------------------------------------------------------------- queries
 
 def sample_log(spark: SparkSession, base_dir: str, rate: float = 0.1) -> DataFrame:
@@ -93,10 +103,9 @@ def _daily_drift(spark: SparkSession, base_dir: str, sampled: bool = False) -> D
 def windowed_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day and feature: drift from the baseline and from the previous day."""
     d = _daily_drift(spark, base_dir)
-    prev = d.select("feature", F.date_add("day", 1).alias("day"), F.col("shares").alias("_prev"))
-    return (d.join(prev, ["feature", "day"], "left")
-            .select("day", "feature", "rows", "metric", F.col("drift").alias("drift_baseline"),
-                    distance(F.col("metric"), F.col("_prev"), F.col("shares")).alias("drift_previous")))
+    prev = _previous_day(d, "shares")
+    return d.select("day", "feature", "rows", "metric", F.col("drift").alias("drift_baseline"),
+                    distance(F.col("metric"), prev, F.col("shares")).alias("drift_previous"))
 
 
 def drift_monitor_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,8 +134,7 @@ def _daily_attribution(spark: SparkSession, base_dir: str, model_version: str) -
     model = load_version(spark, base_dir, model_version)
     _, stats, _ = _baseline(spark, base_dir)
     s = attribution_shares(_served(spark, base_dir), model, stats, ["day"])
-    prev = s.select("feature", F.date_add("day", 1).alias("day"), F.col("share").alias("previous_share"))
-    return (s.join(prev, ["feature", "day"], "left")
+    return (s.withColumn("previous_share", _previous_day(s, "share"))
             .select("day", "feature", "rows", "share", "previous_share",
                     F.abs(F.col("share") - F.col("previous_share")).alias("drift")))
 
