@@ -46,15 +46,19 @@ def _baseline(spark: SparkSession, base_dir: str):
 
 
 def _thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per feature: drift and attribution thresholds and min_rows, defaults filled in."""
+    """Per feature: drift and attribution thresholds and min_rows, defaults filled in.
+
+    The default row ('*') is unique, so its three values become literals.
+    """
     t = read_table(spark, base_dir, "drift_thresholds")
-    d = t.filter(F.col("feature") == "*").select(
-        F.col("drift_threshold").alias("_dd"), F.col("attribution_threshold").alias("_da"), F.col("min_rows").alias("_dm"))
+    d = t.filter(F.col("feature") == "*").select("drift_threshold", "attribution_threshold", "min_rows").first()
+    dd, da, dm = (d["drift_threshold"], d["attribution_threshold"], d["min_rows"]) if d else (None, None, None)
     names = t.sparkSession.createDataFrame([(f.request,) for f in CHURN.features], "feature string")
-    return (names.join(t.filter(F.col("feature") != "*"), "feature", "left").crossJoin(F.broadcast(d))
-            .select("feature", F.coalesce("drift_threshold", "_dd").alias("drift_threshold"),
-                    F.coalesce("attribution_threshold", "_da").alias("attribution_threshold"),
-                    F.coalesce("min_rows", "_dm").alias("min_rows")))
+    return (names.join(t.filter(F.col("feature") != "*"), "feature", "left")
+            .select("feature",
+                    F.coalesce("drift_threshold", F.lit(dd).cast("double")).alias("drift_threshold"),
+                    F.coalesce("attribution_threshold", F.lit(da).cast("double")).alias("attribution_threshold"),
+                    F.coalesce("min_rows", F.lit(dm).cast("int")).alias("min_rows")))
 
 
 def _previous_day(daily: DataFrame, column: str):
