@@ -21,6 +21,17 @@ from churnlens.spec import CHURN, FeatureSpec
 DEFAULT_VERSION = "2026-03-01"
 
 
+# DuckDB statement of model_weight_diff for the default versions.
+MODEL_WEIGHT_DIFF_SQL = """
+WITH b AS (SELECT position, feature, weight FROM model_weights WHERE model_version = '2026-02-01'),
+c AS (SELECT position, feature, weight FROM model_weights WHERE model_version = '2026-03-01')
+SELECT COALESCE(c.position, b.position) AS position, COALESCE(c.feature, b.feature) AS feature,
+       b.weight AS base_weight, c.weight AS candidate_weight, c.weight - b.weight AS delta,
+       COALESCE((b.weight > 0 AND c.weight < 0) OR (b.weight < 0 AND c.weight > 0), false) AS sign_flip
+FROM b FULL OUTER JOIN c ON b.position = c.position
+"""
+
+
 def _weights(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "model_weights")
 

@@ -13,6 +13,58 @@ from churnlens.operators.feature_table import usable_rows
 from churnlens.sources.tables import read_table
 from churnlens.spec import CHURN, FeatureSpec
 
+_FEATURES_SQL = ", ".join(CHURN.names)
+_USABLE_SQL = "churn IN (0, 1) AND " + " AND ".join(f"isfinite(CAST({n} AS DOUBLE))" for n in CHURN.names)
+
+# DuckDB statement of churn_rate_cube over the stored tables as views.
+CHURN_RATE_CUBE_SQL = f"""
+SELECT tariff_plan, status, age_group,
+       CAST(bit_count(GROUPING(tariff_plan, status, age_group)) AS INTEGER) AS grouping_level,
+       COUNT(*) AS rows, COUNT(*) FILTER (WHERE churn = 1) AS churners,
+       COUNT(*) FILTER (WHERE churn = 1) / COUNT(*) AS churn_rate
+FROM subscriber_features
+WHERE {_USABLE_SQL}
+GROUP BY CUBE (tariff_plan, status, age_group)
+"""
+
+# DuckDB statement of training_readiness.
+TRAINING_READINESS_SQL = f"""
+WITH r AS (
+  SELECT CASE WHEN churn IS NULL THEN 'null_label'
+              WHEN churn NOT IN (0, 1) THEN 'bad_label'
+              WHEN {" OR ".join(f"{n} IS NULL" for n in CHURN.names)} THEN 'null_feature'
+              WHEN NOT ({" AND ".join(f"isfinite(CAST({n} AS DOUBLE))" for n in CHURN.names)}) THEN 'non_finite_feature'
+              ELSE 'usable' END AS reason, churn
+  FROM subscriber_features),
+g AS (SELECT reason, CASE WHEN reason = 'usable' THEN churn END AS label, COUNT(*) AS rows FROM r GROUP BY ALL)
+SELECT reason, label, rows,
+       SUM(CASE WHEN reason = 'usable' AND label = 0 THEN rows ELSE 0 END) OVER () >= 2
+       AND SUM(CASE WHEN reason = 'usable' AND label = 1 THEN rows ELSE 0 END) OVER () >= 2 AS ready
+FROM g
+"""
+
+# DuckDB statement of duplicate_subscribers.
+DUPLICATE_SUBSCRIBERS_SQL = f"""
+WITH v AS (SELECT subscriber_id, churn, COUNT(*) AS n FROM subscriber_features
+           GROUP BY subscriber_id, {_FEATURES_SQL}, churn)
+SELECT subscriber_id, SUM(n) AS copies, COUNT(*) AS variants, COUNT(*) > 1 AS conflicting,
+       COALESCE(BOOL_OR(churn = 0) AND BOOL_OR(churn = 1), false) AS label_conflict
+FROM v GROUP BY subscriber_id HAVING SUM(n) >= 2
+"""
+
+# DuckDB statement of feature_profile.
+FEATURE_PROFILE_SQL = f"""
+WITH l AS (
+  SELECT feature, value
+  FROM (SELECT {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in CHURN.table_columns)} FROM subscriber_features)
+  UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(CHURN.table_columns)}))),
+c AS (SELECT feature, value, CASE WHEN NOT isnan(value) THEN value END AS v FROM l)
+SELECT feature, COUNT(*) AS rows, COUNT(*) FILTER (WHERE value IS NULL) AS nulls,
+       COUNT(*) FILTER (WHERE isnan(value)) AS nans, MIN(v) AS min, MAX(v) AS max, AVG(v) AS mean,
+       STDDEV_SAMP(v) AS stddev, COUNT(DISTINCT v) AS distinct_values
+FROM c GROUP BY feature
+"""
+
 
 def _features(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "subscriber_features")

@@ -28,6 +28,19 @@ DEFAULT_VERSION = "2026-03-01"
 INSTANCE_KEYS = ["request_id", "position", "client_id", "received_at", "subscriber_id"] + CHURN.names
 
 
+# DuckDB statement of sample_log.
+SAMPLE_LOG_SQL = """
+SELECT request_id,
+       first(client_id ORDER BY ingested_at, received_at, body NULLS FIRST, client_id, content_type NULLS FIRST)
+         AS client_id,
+       first(received_at ORDER BY ingested_at, received_at, body NULLS FIRST, client_id, content_type NULLS FIRST)
+         AS received_at
+FROM scoring_requests
+WHERE ('0x' || substr(md5('42:' || request_id), 1, 8))::UBIGINT < 429496729.6
+GROUP BY request_id
+"""
+
+
 def _features(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "subscriber_features")
 

@@ -20,6 +20,32 @@ from churnlens.sources.tables import read_table
 from churnlens.spec import CHURN
 
 
+# DuckDB statement of error_breakdown.
+ERROR_BREAKDOWN_SQL = """
+SELECT CAST(responded_at AS DATE) AS day, http_status,
+       CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.error') = 'VARCHAR'
+            THEN json_extract_string(body, '$.error') END AS error,
+       COUNT(*) AS responses
+FROM scoring_responses GROUP BY ALL
+"""
+
+# DuckDB statement of request_response_match.
+REQUEST_RESPONSE_MATCH_SQL = """
+WITH req AS (SELECT request_id,
+                    first(received_at ORDER BY ingested_at, received_at, body NULLS FIRST, client_id,
+                          content_type NULLS FIRST) AS received_at
+             FROM scoring_requests GROUP BY request_id),
+resp AS (SELECT request_id, COUNT(*) AS n, MIN(responded_at) AS first_at FROM scoring_responses GROUP BY 1)
+SELECT COALESCE(req.request_id, resp.request_id) AS request_id, req.request_id IS NOT NULL AS in_requests,
+       COALESCE(resp.n, 0) AS responses,
+       CASE WHEN req.request_id IS NOT NULL AND resp.n > 0 THEN 'answered'
+            WHEN req.request_id IS NOT NULL THEN 'unanswered' ELSE 'orphan' END AS state,
+       CASE WHEN req.request_id IS NOT NULL AND resp.n > 0
+            THEN (epoch_us(resp.first_at) - epoch_us(req.received_at)) / 1000.0 END AS first_delay_ms
+FROM req FULL OUTER JOIN resp ON req.request_id = resp.request_id
+"""
+
+
 def response_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "scoring_responses")
 
