@@ -2,15 +2,15 @@
 
 A request body is ``{"instances": [{feature: value, ...}, ...]}``.  Bodies
 are parsed as VARIANT values; the instances are exploded once into plain
-per-instance columns, and request-level facts are aggregated back by
-request_id.  The deduplication of the log is the only shuffle: it
+per-instance columns, and request-level facts are window aggregates over
+each request's own rows.  The deduplication of the log is the only shuffle: it
 hash-partitions by request_id, and every later aggregation and join on
 request_id reuses that partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.json_values import (
@@ -76,22 +76,12 @@ def parse_requests(requests: DataFrame, spec: FeatureSpec) -> DataFrame:
             .drop("_v", "_top", "_inst"))
 
 
-def explode_instances(parsed: DataFrame, keep: list[str], spec: FeatureSpec) -> DataFrame:
-    """One row per element of requests whose instances is an array.
-
-    Per element: position, is_object, the 13 features as doubles (canonical
-    names), subscriber_id, extra_keys (sorted), missing (feature order),
-    ``kinds`` (JSON type of each feature value) and ``usable`` (every feature
-    present, numeric and finite).  Plain column expressions, so whole-stage
-    code generation and common-subexpression elimination apply.
-    """
+def _element_columns(e: Column, spec: FeatureSpec) -> list[Column]:
+    """Columns of one instance element (a VARIANT, possibly null)."""
     names = F.array(*[F.lit(n) for n in spec.request_names])
-    rows = (parsed.filter(F.col("_elements").isNotNull())
-            .select(*keep, F.posexplode("_elements").alias("position", "_e"))
-            .withColumn("_m", as_object(F.col("_e"))))
-    m = F.col("_m")
+    m = as_object(e)
     values = [F.element_at(m, F.lit(f.request)) for f in spec.features]
-    cols = [F.col("position").cast("int").alias("position"), m.isNotNull().alias("is_object")]
+    cols = [F.coalesce(m.isNotNull(), F.lit(False)).alias("is_object")]
     cols += [numeric_value(v).alias(f.name) for v, f in zip(values, spec.features)]
     cols.append(integer_value(F.element_at(m, F.lit(spec.key))).alias(spec.key))
     keys = F.coalesce(F.map_keys(m), F.array().cast("array<string>"))
@@ -99,72 +89,107 @@ def explode_instances(parsed: DataFrame, keep: list[str], spec: FeatureSpec) ->
     cols.append(F.when(m.isNull(), F.array().cast("array<string>"))
                 .otherwise(F.filter(names, lambda n: ~F.map_contains_key(m, n))).alias("missing"))
     cols.append(F.array(*[json_type(v) for v in values]).alias("kinds"))
-    out = rows.select(*keep, *cols)
+    return cols
+
+
+def _usable(spec: FeatureSpec) -> Column:
     usable = F.lit(True)
     for f in spec.features:
         usable = usable & is_finite(F.col(f.name))
-    return out.withColumn("usable", usable)
+    return usable
 
 
-def instance_flags(instances: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Per request: whether any element is not an object, a feature is absent
-    from every element, or any value is missing, non-numeric or not finite."""
-    absent_everywhere = F.lit(False)
-    aggs = [F.count("*").alias("_elements_seen"),
-            F.bool_or(~F.col("is_object")).alias("_any_non_object"),
-            F.bool_or(~F.col("usable")).alias("_any_bad")]
-    for i, f in enumerate(spec.features):
-        aggs.append(F.bool_and(F.array_contains("missing", f.request)).alias(f"_absent{i}"))
-        absent_everywhere = absent_everywhere | F.col(f"_absent{i}")
-    g = instances.groupBy("request_id").agg(*aggs)
-    return g.select("request_id", "_any_non_object", "_any_bad", absent_everywhere.alias("_absent_everywhere"))
-
-
-def classify(parsed: DataFrame, spec: FeatureSpec, instances: DataFrame | None = None) -> DataFrame:
-    """Add http_status and error_code by the service's first matching rule.
-
-    Element-level facts come from an aggregation of the exploded instances
-    by request_id; both sides keep the request_id partitioning of the
-    deduplication, so the join adds no shuffle.
+def explode_instances(parsed: DataFrame, keep: list[str], spec: FeatureSpec) -> DataFrame:
+    """One row per element of requests whose instances is an array.
+
+    Per element: position, is_object, the 13 features as doubles (canonical
+    names), subscriber_id, extra_keys (sorted), missing (feature order),
+    ``kinds`` (JSON type of each feature value) and ``usable`` (every feature
+    present, numeric and finite).  Plain column expressions, so whole-stage
+    code generation and common-subexpression elimination apply.
     """
-    inst = instances if instances is not None else explode_instances(parsed, ["request_id"], spec)
-    flags = instance_flags(inst, spec)
-    t = F.col("instances_type")
+    rows = (parsed.filter(F.col("_elements").isNotNull())
+            .select(*keep, F.posexplode("_elements").alias("position", "_e")))
+    out = rows.select(*keep, F.col("position").cast("int").alias("position"), *_element_columns(F.col("_e"), spec))
+    return out.withColumn("usable", _usable(spec))
+
+
+def _answer(status: int, code: str | None) -> Column:
+    return F.struct(F.lit(status).alias("s"), F.lit(code).cast("string").alias("c"))
 
-    def answer(status: int, code: str | None) -> Column:
-        return F.struct(F.lit(status).alias("s"), F.lit(code).cast("string").alias("c"))
-
-    missing_feature = ((F.col("instance_count") == 0) | F.coalesce(F.col("_any_non_object"), F.lit(False))
-                       | F.coalesce(F.col("_absent_everywhere"), F.lit(False)))
-    status_code = (
-        F.when(~F.col("media_ok"), answer(500, "unsupported_media_type"))
-        .when(~F.col("json_ok"), answer(500, "malformed_json"))
-        .when(~F.col("has_instances"), answer(400, "invalid_format"))
-        .when(t.isin("null", "number", "boolean", "string"), answer(500, "invalid_value"))
-        .when(t == "object", answer(400, "invalid_format"))
-        .when(missing_feature, answer(400, "missing_feature"))
-        .when(F.coalesce(F.col("_any_bad"), F.lit(False)), answer(500, "invalid_value"))
-        .otherwise(answer(200, None)))
-    return (parsed.join(flags, "request_id", "left")
-            .withColumn("_sc", status_code)
+
+def _status(any_non_object: Column, absent_everywhere: Column, any_bad: Column) -> Column:
+    """The service's first matching rule, given the request-level facts."""
+    t = F.col("instances_type")
+    missing_feature = ((F.col("instance_count") == 0) | F.coalesce(any_non_object, F.lit(False))
+                       | F.coalesce(absent_everywhere, F.lit(False)))
+    return (F.when(~F.col("media_ok"), _answer(500, "unsupported_media_type"))
+            .when(~F.col("json_ok"), _answer(500, "malformed_json"))
+            .when(~F.col("has_instances"), _answer(400, "invalid_format"))
+            .when(t.isin("null", "number", "boolean", "string"), _answer(500, "invalid_value"))
+            .when(t == "object", _answer(400, "invalid_format"))
+            .when(missing_feature, _answer(400, "missing_feature"))
+            .when(F.coalesce(any_bad, F.lit(False)), _answer(500, "invalid_value"))
+            .otherwise(_answer(200, None)))
+
+
+def classified_rows(parsed: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Every instance of every request, plus one row for a request without any.
+
+    ``position`` is null on the placeholder row of a request whose instances
+    is not a non-empty array.  Request-level facts are window aggregates over
+    the request's own rows, partitioned by request_id -- the partitioning the
+    deduplication already produced -- so no join and no further shuffle is
+    needed.  Every row carries the request's http_status and error_code.
+    """
+    rows = (parsed.drop("is_object")
+            .select("*", F.posexplode_outer("_elements").alias("position", "_e")).drop("_elements"))
+    rows = rows.select("*", *_element_columns(F.col("_e"), spec)).drop("_e")
+    rows = rows.withColumn("position", F.col("position").cast("int")).withColumn("usable", _usable(spec))
+    w = Window.partitionBy("request_id")
+    real = F.col("position").isNotNull()
+    any_non_object = F.bool_or(real & ~F.col("is_object")).over(w)
+    any_bad = F.bool_or(real & ~F.col("usable")).over(w)
+    absent_everywhere = F.lit(False)
+    for f in spec.features:
+        absent_everywhere = absent_everywhere | F.bool_and(
+            real & F.array_contains(F.col("missing"), f.request)).over(w)
+    return (rows.withColumn("_sc", _status(any_non_object, absent_everywhere, any_bad))
             .withColumn("http_status", F.col("_sc").getField("s").cast("int"))
             .withColumn("error_code", F.col("_sc").getField("c").cast("string"))
-            .drop("_sc", "_any_non_object", "_any_bad", "_absent_everywhere"))
+            .drop("_sc"))
+
+
+def request_rows(rows: DataFrame) -> DataFrame:
+    """One row per request from :func:`classified_rows` (its first row)."""
+    return rows.filter(F.col("position").isNull() | (F.col("position") == 0))
+
+
+def instance_rows(rows: DataFrame) -> DataFrame:
+    """The instance rows of :func:`classified_rows`."""
+    return rows.filter(F.col("position").isNotNull())
 
 
-def predictions_by_request(served: DataFrame, model: LinearModel, spec: FeatureSpec) -> DataFrame:
-    """Per request: one {prediction, probability_churn} per instance, in order.
+def classify(parsed: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Requests with http_status and error_code by the service's first matching rule."""
+    cols = [c for c in parsed.columns if c not in ("_elements", "is_object")]
+    return request_rows(classified_rows(parsed, spec)).select(*cols, "http_status", "error_code")
 
-    Groups are requests (at most the instances of one body), gathered on the
-    request_id partitioning the instances already have.
+
+def with_predictions(rows: DataFrame, model: LinearModel, spec: FeatureSpec) -> DataFrame:
+    """Add ``predictions``: per request, {prediction, probability_churn} per instance in order.
+
+    A window collect over the request's own rows (at most one body's
+    instances), null unless the request is answered with status 200.
     """
     z = model.margin([F.col(f.name) for f in spec.features])
-    item = F.struct(F.col("position"), predict_label(z).alias("prediction"),
-                    predict_probability(z).alias("probability_churn"))
-    return (served.groupBy("request_id").agg(F.sort_array(F.collect_list(item)).alias("_p"))
-            .select("request_id", F.transform("_p", lambda e: F.struct(e["prediction"].alias("prediction"),
-                                                                      e["probability_churn"].alias("probability_churn")))
-                    .alias("predictions")))
+    item = F.when(F.col("position").isNotNull() & (F.col("http_status") == 200),
+                  F.struct(F.col("position").alias("p"), predict_label(z).alias("prediction"),
+                           predict_probability(z).alias("probability_churn")))
+    ordered = F.sort_array(F.collect_list(item).over(Window.partitionBy("request_id")))
+    preds = F.transform(ordered, lambda e: F.struct(e["prediction"].alias("prediction"),
+                                                    e["probability_churn"].alias("probability_churn")))
+    return rows.withColumn("predictions", F.when(F.col("http_status") == 200, preds))
 
 
 def response_body(predictions: Column, error_code: Column) -> Column:
@@ -199,22 +224,7 @@ def classify_inline(parsed: DataFrame, spec: FeatureSpec) -> DataFrame:
     flags = (parsed.withColumn("_any_non_object", F.exists(elements, lambda e: as_object(e).isNull()))
              .withColumn("_absent_everywhere", absent_everywhere)
              .withColumn("_any_bad", F.exists(elements, bad)))
-    t = F.col("instances_type")
-
-    def answer(status: int, code: str | None) -> Column:
-        return F.struct(F.lit(status).alias("s"), F.lit(code).cast("string").alias("c"))
-
-    missing_feature = ((F.col("instance_count") == 0) | F.coalesce(F.col("_any_non_object"), F.lit(False))
-                       | F.coalesce(F.col("_absent_everywhere"), F.lit(False)))
-    status_code = (
-        F.when(~F.col("media_ok"), answer(500, "unsupported_media_type"))
-        .when(~F.col("json_ok"), answer(500, "malformed_json"))
-        .when(~F.col("has_instances"), answer(400, "invalid_format"))
-        .when(t.isin("null", "number", "boolean", "string"), answer(500, "invalid_value"))
-        .when(t == "object", answer(400, "invalid_format"))
-        .when(missing_feature, answer(400, "missing_feature"))
-        .when(F.coalesce(F.col("_any_bad"), F.lit(False)), answer(500, "invalid_value"))
-        .otherwise(answer(200, None)))
+    status_code = _status(F.col("_any_non_object"), F.col("_absent_everywhere"), F.col("_any_bad"))
     return (flags.withColumn("_sc", status_code)
             .withColumn("http_status", F.col("_sc").getField("s").cast("int"))
             .withColumn("error_code", F.col("_sc").getField("c").cast("string"))

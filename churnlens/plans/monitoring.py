@@ -179,7 +179,7 @@ def instance_attributions(spark: SparkSession, base_dir: str, model_version: str
     """Every served instance's per-feature contribution to its margin."""
     model = load_version(spark, base_dir, model_version)
     _, stats, _ = _baseline(spark, base_dir)
-    inst = parsed_log(spark, base_dir, ()).served()
+    inst = parsed_log(spark, base_dir).served()
     return attributions(inst, model, stats, ["request_id", "position"]).select(
         "request_id", "position", "feature", "value", "attribution")
 
@@ -189,7 +189,7 @@ def top_churn_reasons(spark: SparkSession, base_dir: str, model_version: str = D
     """For each subscriber's latest served instance, the features raising its risk most."""
     model = load_version(spark, base_dir, model_version)
     _, stats, _ = _baseline(spark, base_dir)
-    inst = parsed_log(spark, base_dir, ("received_at",)).served()
+    inst = parsed_log(spark, base_dir).served()
     latest = (inst.filter(F.col("subscriber_id").isNotNull())
               .groupBy("subscriber_id")
               .agg(F.max(F.struct("received_at", "request_id", "position", *CHURN.names)).alias("_l"))
@@ -207,7 +207,7 @@ def training_serving_skew(spark: SparkSession, base_dir: str) -> DataFrame:
               .groupBy("subscriber_id").agg(F.count("*").alias("_v"),
                                             F.first(F.struct(*CHURN.names)).alias("_s"))
               .filter(F.col("_v") == 1).select("subscriber_id", "_s"))
-    inst = parsed_log(spark, base_dir, ()).served().filter(F.col("subscriber_id").isNotNull())
+    inst = parsed_log(spark, base_dir).served().filter(F.col("subscriber_id").isNotNull())
     j = inst.join(stored, "subscriber_id")
     items = []
     for f in CHURN.features:

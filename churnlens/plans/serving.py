@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from dataclasses import dataclass
 
 from churnlens.operators.requests import (
-    classify,
+    classified_rows,
     dedupe_requests,
     explode_instances,
+    instance_rows,
     parse_requests,
-    predictions_by_request,
+    request_rows,
     response_body,
+    with_predictions,
 )
 from churnlens.operators.scoring import LinearModel, predict_label, predict_probability
 from churnlens.sources.model_store import load_model
@@ -32,28 +34,42 @@ def deduped(spark: SparkSession, base_dir: str) -> DataFrame:
     return dedupe_requests(request_log(spark, base_dir))
 
 
+REQUEST_FIELDS = ["request_id", "client_id", "received_at", "ingested_at", "content_type", "body", "copies",
+                  "conflicting", "json_ok", "has_instances", "instances_type", "instance_count", "media_ok",
+                  "http_status", "error_code"]
+
+
 @dataclass(frozen=True)
 class ParsedLog:
-    """Deduplicated requests with status, and their exploded instances."""
+    """Deduplicated requests classified in one pass, one row per instance.
+
+    ``rows`` holds every instance and a placeholder row for each request
+    without instances, all carrying the request's status (see
+    :func:`classified_rows`).  Requests, instances and served instances are
+    filters of it, so each costs one scan and one shuffle of the log.
+    """
+
+    rows: DataFrame
+
+    @property
+    def requests(self) -> DataFrame:
+        return request_rows(self.rows).select(*[c for c in REQUEST_FIELDS if c in self.rows.columns])
 
-    requests: DataFrame
-    instances: DataFrame
+    @property
+    def instances(self) -> DataFrame:
+        return instance_rows(self.rows)
 
     def served(self) -> DataFrame:
         """Instances of requests answered with status 200."""
-        ok = self.requests.filter(F.col("http_status") == 200).select("request_id")
-        return self.instances.join(ok, "request_id", "left_semi")
+        return self.instances.filter(F.col("http_status") == 200)
 
 
-def parse_log(requests: DataFrame, keep: tuple[str, ...] = ("client_id", "received_at"),
-              spec: FeatureSpec = CHURN) -> ParsedLog:
-    parsed = parse_requests(requests, spec)
-    inst = explode_instances(parsed, ["request_id", *keep], spec)
-    return ParsedLog(classify(parsed, spec, inst).drop("_elements"), inst)
+def parse_log(requests: DataFrame, spec: FeatureSpec = CHURN) -> ParsedLog:
+    return ParsedLog(classified_rows(parse_requests(requests, spec), spec))
 
 
-def parsed_log(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ("client_id", "received_at")) -> ParsedLog:
-    return parse_log(deduped(spark, base_dir), keep)
+def parsed_log(spark: SparkSession, base_dir: str) -> ParsedLog:
+    return parse_log(deduped(spark, base_dir))
 
 
 def load_version(spark: SparkSession, base_dir: str, version: str) -> LinearModel:
@@ -82,22 +98,20 @@ def request_instances(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def classify_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """The HTTP status and error code the service returns for each request."""
-    return parsed_log(spark, base_dir, ()).requests.select("request_id", "http_status", "error_code")
+    return parsed_log(spark, base_dir).requests.select("request_id", "http_status", "error_code")
 
 
 def answer_requests(log: ParsedLog, model: LinearModel, spec: FeatureSpec = CHURN) -> DataFrame:
     """The service's response per request: predictions for status 200, else an error."""
-    preds = predictions_by_request(log.served(), model, spec)
-    answered = log.requests.join(preds, "request_id", "left")
-    p = F.when(F.col("http_status") == 200, F.col("predictions"))
-    return answered.select("request_id", "http_status", "error_code", p.alias("predictions"),
-                           response_body(p, F.col("error_code")).alias("response_body"))
+    answered = request_rows(with_predictions(log.rows, model, spec))
+    return answered.select("request_id", "http_status", "error_code", "predictions",
+                           response_body(F.col("predictions"), F.col("error_code")).alias("response_body"))
 
 
 def score_request_log(spark: SparkSession, base_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
     """The service's answer to every logged request, with one stored model version."""
     model = load_version(spark, base_dir, model_version)
-    return answer_requests(parsed_log(spark, base_dir, ()), model)
+    return answer_requests(parsed_log(spark, base_dir), model)
 
 
 def score_instances(instances: DataFrame, model: LinearModel, spec: FeatureSpec = CHURN) -> DataFrame:
