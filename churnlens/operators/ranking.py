@@ -41,3 +41,38 @@ def running_totals(df: DataFrame, groups: list[str], order: list[Column], values
     for k in values:
         out = out.withColumn(f"{k}_before", F.col(f"_o_{k}") + F.coalesce(F.sum(f"_v_{k}").over(w_in), F.lit(0)))
     return out.drop("_pid", *[f"_v_{k}" for k in values], *[f"_o_{k}" for k in values])
+
+
+def exact_quantiles(df: DataFrame, groups: list[str], value: str, qs: list[float],
+                    names: list[str] | None = None) -> DataFrame:
+    """Exact quantiles per group by linear interpolation at position q*(n-1).
+
+    Every non-null value is ranked within its group by range-partitioned
+    running counts, so even one group holding most rows is spread over
+    many tasks; only the two order statistics around each position are
+    kept.  Returns one row per group with one column per quantile.
+    """
+    names = names or [f"q{i}" for i in range(len(qs))]
+    key = groups or ["_all"]
+    base = df.select(*[F.col(g) for g in groups], F.col(value).cast("double").alias("_x"))
+    if not groups:
+        base = base.withColumn("_all", F.lit(0))
+    base = base.filter(F.col("_x").isNotNull())
+    ranked = running_totals(base, key, [F.col("_x")], {"_r": F.lit(1)})
+    sizes = base.groupBy(*key).agg(F.count("*").alias("_n"))
+    picks = []
+    for i, q in enumerate(qs):
+        pos = F.lit(q) * (F.col("_n") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        picks += [F.max(F.when(F.col("_r_before") == lo, F.col("_x"))).alias(f"_lo{i}"),
+                  F.max(F.when(F.col("_r_before") == hi, F.col("_x"))).alias(f"_hi{i}"),
+                  F.first(pos - lo).alias(f"_f{i}")]
+    near = ranked.join(sizes, key)
+    wanted = F.lit(False)
+    for q in qs:
+        pos = F.lit(q) * (F.col("_n") - 1)
+        wanted = wanted | (F.col("_r_before") == F.floor(pos)) | (F.col("_r_before") == F.ceil(pos))
+    agg = near.filter(wanted).groupBy(*key).agg(*picks)
+    out = agg.select(*key, *[(F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}")))
+                            .alias(n) for i, n in enumerate(names)])
+    return out.drop("_all") if not groups else out

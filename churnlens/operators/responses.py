@@ -44,16 +44,31 @@ def http_failure(status: Column) -> Column:
     return ~status.between(200, 399)
 
 
-def service_level_aggs(exact: bool = True, accuracy: int = 10000) -> list[Column]:
-    """responses, http_failure_rate, p95_latency_ms and successes of a group."""
-    p95 = (F.percentile(F.col("latency_ms"), F.lit(0.95)) if exact
-           else F.percentile_approx(F.col("latency_ms"), F.lit(0.95), F.lit(accuracy)))
+def service_level_aggs() -> list[Column]:
+    """responses, http_failure_rate and successes of a group."""
     return [F.count("*").alias("responses"),
             F.avg(http_failure(F.col("http_status")).cast("double")).alias("http_failure_rate"),
-            p95.cast("double").alias("p95_latency_ms"),
             F.count_if(F.col("ok")).alias("successes")]
 
 
+def service_levels(checked: DataFrame, groups: list[str]) -> DataFrame:
+    """Per group: responses, failure rate, exact p95 latency, successes and the pass flag.
+
+    The p95 comes from :func:`exact_quantiles`, which ranks latencies by
+    range partitioning instead of gathering a group's values in one task.
+    """
+    from churnlens.operators.ranking import exact_quantiles
+
+    key = groups or ["_all"]
+    c = checked if groups else checked.withColumn("_all", F.lit(0))
+    agg = c.groupBy(*key).agg(*service_level_aggs())
+    p95 = exact_quantiles(c, key, "latency_ms", [0.95], ["p95_latency_ms"])
+    out = agg.join(p95, key, "left").select(
+        *groups, "responses", "http_failure_rate", "p95_latency_ms", "successes",
+        passed(F.col("http_failure_rate"), F.col("p95_latency_ms"), F.col("successes")).alias("passed"))
+    return out
+
+
 def passed(rate: Column, p95: Column, successes: Column) -> Column:
     return (rate < FAILURE_RATE_LIMIT) & (p95 < P95_LIMIT_MS) & (successes > MIN_SUCCESSES)
 

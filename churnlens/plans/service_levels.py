@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.json_values import as_object, is_json_number
 from churnlens.operators.requests import dedupe_requests, explode_instances, parse_requests
+from churnlens.operators.ranking import exact_quantiles
 from churnlens.operators.responses import (
     error_text,
-    http_failure,
     in_sample,
     passed,
     predictions_of,
-    service_level_aggs,
+    service_levels,
     with_checks,
 )
 from churnlens.sources.tables import read_table
@@ -69,7 +69,7 @@ def count_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_test_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row: counts, failure rate, p95 latency and the three pass/fail tests."""
-    agg = checked(spark, base_dir).agg(*service_level_aggs())
+    agg = service_levels(checked(spark, base_dir), [])
     return agg.select(
         "responses", "successes", (F.col("responses") - F.col("successes")).alias("failures"),
         "http_failure_rate", "p95_latency_ms",
@@ -86,30 +86,24 @@ def _with_client(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def service_levels_by_client(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three service-level tests per calling client."""
-    agg = _with_client(spark, base_dir).groupBy("client_id").agg(*service_level_aggs())
-    return agg.select("client_id", "responses", "http_failure_rate", "p95_latency_ms", "successes",
-                      passed(F.col("http_failure_rate"), F.col("p95_latency_ms"), F.col("successes")).alias("passed"))
+    return service_levels(_with_client(spark, base_dir), ["client_id"])
 
 
 def service_levels_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three service-level tests per UTC hour of responded_at."""
-    agg = (checked(spark, base_dir).groupBy(F.date_trunc("hour", "responded_at").alias("window_start"))
-           .agg(*service_level_aggs()))
-    return agg.select("window_start", "responses", "http_failure_rate", "p95_latency_ms", "successes",
-                      passed(F.col("http_failure_rate"), F.col("p95_latency_ms"), F.col("successes")).alias("passed"))
+    c = checked(spark, base_dir).withColumn("window_start", F.date_trunc("hour", "responded_at"))
+    return service_levels(c, ["window_start"])
 
 
 def latency_percentiles_by_client(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact latency percentiles per client and status class."""
     lat = F.col("latency_ms")
-    qs = F.percentile(lat, F.array(*[F.lit(q) for q in (0.5, 0.9, 0.95, 0.99)]))
-    agg = (_with_client(spark, base_dir)
-           .withColumn("status_class", F.concat(F.substring(F.col("http_status").cast("string"), 1, 1), F.lit("xx")))
-           .groupBy("client_id", "status_class")
-           .agg(F.count("*").alias("responses"), qs.alias("_q"), F.max(lat).alias("max_ms")))
-    return agg.select("client_id", "status_class", "responses",
-                      *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p95", "p99"])],
-                      F.col("max_ms").cast("double").alias("max_ms"))
+    c = (_with_client(spark, base_dir)
+         .withColumn("status_class", F.concat(F.substring(F.col("http_status").cast("string"), 1, 1), F.lit("xx"))))
+    keys = ["client_id", "status_class"]
+    agg = c.groupBy(*keys).agg(F.count("*").alias("responses"), F.max(lat).cast("double").alias("max_ms"))
+    qs = exact_quantiles(c, keys, "latency_ms", [0.5, 0.9, 0.95, 0.99], ["p50", "p90", "p95", "p99"])
+    return agg.join(qs, keys, "left").select(*keys, "responses", "p50", "p90", "p95", "p99", "max_ms")
 
 
 def approx_latency_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -143,26 +137,18 @@ def error_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sampled_service_levels(spark: SparkSession, base_dir: str, rate: float = 0.1) -> DataFrame:
-    """Service levels of a stable sample beside those of the full log, in one pass."""
-    c = checked(spark, base_dir).withColumn("_s", in_sample(F.col("request_id"), rate))
-    s = F.col("_s")
-    agg = c.agg(
-        *service_level_aggs(),
-        F.count_if(s).alias("s_responses"),
-        F.avg(F.when(s, http_failure(F.col("http_status")).cast("double"))).alias("s_rate"),
-        F.percentile(F.when(s, F.col("latency_ms")), F.lit(0.95)).alias("s_p95"),
-        F.count_if(s & F.col("ok")).alias("s_successes"))
-    def scope(name, n, rate, p95, ok):
-        return F.struct(F.lit(name).alias("scope"), F.col(n).cast("long").alias("responses"),
-                        F.col(rate).cast("double").alias("http_failure_rate"),
-                        F.col(p95).cast("double").alias("p95_latency_ms"), F.col(ok).cast("long").alias("successes"))
-
-    rows = F.array(scope("full", "responses", "http_failure_rate", "p95_latency_ms", "successes"),
-                   scope("sample", "s_responses", "s_rate", "s_p95", "s_successes"))
-    out = agg.select(F.inline(rows))
+    """Service levels of a stable sample beside those of the full log.
+
+    Each row is tagged with the scopes it belongs to ('full', and 'sample'
+    when sampled) and both scopes are computed by one grouped pass.
+    """
+    c = checked(spark, base_dir)
+    scopes = F.when(in_sample(F.col("request_id"), rate), F.array(F.lit("full"), F.lit("sample"))) \
+        .otherwise(F.array(F.lit("full")))
+    tagged = c.withColumn("scope", F.explode(scopes))
+    out = service_levels(tagged, ["scope"])
     return out.select("scope", "responses", "http_failure_rate", "p95_latency_ms", "successes",
-                      F.coalesce(passed(F.col("http_failure_rate"), F.col("p95_latency_ms"), F.col("successes")),
-                                 F.lit(False)).alias("passed"))
+                      F.coalesce("passed", F.lit(False)).alias("passed"))
 
 
 def daily_prediction_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -59,3 +59,19 @@ def test_request_response_match_states(spark):
     states = {r.state for r in out.select("state").distinct().collect()}
     assert states <= {"answered", "unanswered", "orphan"}
     assert out.filter("state = 'orphan' and in_requests").count() == 0
+
+
+def test_latency_percentiles_by_client(spark):
+    base = data_dir("sf0.01")
+    got = service_levels.latency_percentiles_by_client(spark, base).toPandas().set_index(["client_id", "status_class"])
+    con = duckdb.connect()
+    resp = con.execute(f"select request_id, http_status, latency_ms from '{base}/scoring_responses.parquet'").df()
+    req = con.execute(f"select request_id, arg_min(client_id, ingested_at) as client_id "
+                      f"from '{base}/scoring_requests.parquet' group by 1").df()
+    j = resp.merge(req, on="request_id")
+    j["status_class"] = j.http_status.astype(str).str[0] + "xx"
+    want = j.groupby(["client_id", "status_class"]).latency_ms.quantile([0.5, 0.9, 0.95, 0.99]).unstack()
+    assert len(got) == len(want)
+    for q, col in zip([0.5, 0.9, 0.95, 0.99], ["p50", "p90", "p95", "p99"]):
+        diff = (got[col] - want[q].reindex(got.index)).abs().max()
+        assert diff < 1e-6
