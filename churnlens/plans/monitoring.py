@@ -25,7 +25,6 @@ from churnlens.sources.tables import read_table
 from churnlens.spec import CHURN
 
 DEFAULT_VERSION = "2026-03-01"
-INSTANCE_KEYS = ["request_id", "position", "client_id", "received_at", "subscriber_id"] + CHURN.names
 
 
 # DuckDB statement of sample_log.

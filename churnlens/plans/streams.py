@@ -117,9 +117,22 @@ def stream_daily_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
     stream = _replay(spark, base_dir, "scoring_requests", "ingested_at", run)
     sink = os.path.join(run, "histograms")
     _drain(jobs.daily_histograms_job(stream, CHURN, stats, sink, os.path.join(run, "checkpoint")))
+    _count_late_rows(stream, run)
     return read_sink(spark, sink, "day date, feature string, bin int, rows bigint")
 
 
+def _count_late_rows(stream: DataFrame, run: str) -> None:
+    """Write the per-day late-row side output of a replayed request stream."""
+    _drain(jobs.late_rows_job(stream, "received_at", os.path.join(run, "late_rows"),
+                              os.path.join(run, "late_rows_state"), os.path.join(run, "late_rows_checkpoint")))
+
+
+def late_rows_side_output(spark: SparkSession, run: str) -> DataFrame:
+    """Per-day late rows written by a streaming run in folder ``run``."""
+    return (read_sink(spark, os.path.join(run, "late_rows"), "day date, late_rows bigint")
+            .groupBy("day").agg(F.sum("late_rows").alias("late_rows")))
+
+
 def drift_monitor_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming daily drift of sampled requests, each closed day judged once."""
     run = scratch_path(spark, "drift_monitor_stream")
@@ -144,6 +157,7 @@ def drift_monitor_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     query = (hist.writeStream.outputMode("append").foreachBatch(judge)
              .option("checkpointLocation", os.path.join(run, "checkpoint")).start())
     _drain(query)
+    _count_late_rows(sampled, run)
     return read_sink(spark, sink, "day date, feature string, rows bigint, metric string, drift double, "
                                   "threshold double, alert boolean").select(
         "day", "feature", "rows", "metric", "drift", "threshold", "alert")

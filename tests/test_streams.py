@@ -70,3 +70,16 @@ def test_quarantine_matches_batch(spark):
     s = streams.stream_request_quarantine(spark, base).select("request_id", "http_status", "error_code")
     b = serving.classify_requests(spark, base).filter("http_status != 200")
     assert s.exceptAll(b).count() == 0 and b.exceptAll(s).count() == 0
+
+
+def test_late_row_side_output_within_per_row_bound(spark, tmp_path):
+    base = data_dir("sf0.01")
+    log = spark.read.parquet(f"{base}/scoring_requests.parquet")
+    staged = stage_slices(log, "ingested_at", str(tmp_path / "staged"), slices=8)
+    stream = read_slices(spark, staged, log.schema)
+    streams._count_late_rows(stream, str(tmp_path))
+    side = {r.day: r.late_rows for r in streams.late_rows_side_output(spark, str(tmp_path)).collect()}
+    bound = {r.day: r.late_rows for r in streams.stream_late_rows(spark, base).collect()}
+    assert sum(side.values()) > 0
+    # Micro-batching can only lower the per-row count.
+    assert all(n <= bound.get(day, 0) for day, n in side.items())
