@@ -98,3 +98,48 @@ def test_windowed_drift_flags_planted_shift(spark):
     before = out.filter("day < date'2026-03-20'").agg(F.max("drift_baseline")).first()[0]
     after = out.filter("day > date'2026-03-23'").agg(F.min("drift_baseline")).first()[0]
     assert after > before
+
+
+def _files(base):
+    rows = duckdb.sql(f"select file_name, line_no, line from '{base}/csv_export_lines.parquet'").fetchall()
+    files = collections.defaultdict(list)
+    for f, n, line in rows:
+        files[f].append((n, line))
+    return {f: sorted(v) for f, v in files.items()}
+
+
+def _strip(t):
+    return t[:-1] if t.endswith("\r") else t
+
+
+def test_inventory_cells_and_short_rows(spark):
+    base = data_dir("odd")
+    files = _files(base)
+    inv = {r.file_name: r for r in ingest.csv_file_inventory(spark, base).collect()}
+    short = {(r.file_name, r.line_no): (r.expected, r.found, r.line) for r in ingest.csv_short_rows(spark, base).collect()}
+    cells = {(r.file_name, r.column_name): (r.cells, r.empty, r.unparsable)
+             for r in ingest.csv_cell_errors(spark, base).collect()}
+    want_short = {}
+    for f, lines in files.items():
+        header = next(csv.reader([_strip(lines[0][1])])) if lines[0][0] == 1 else []
+        records = [(n, _strip(t), t) for n, t in lines if n > 1 and _strip(t) != ""]
+        texts = [r[1] for r in records]
+        r = inv[f]
+        assert r.lines == len(lines) and r.records == len(records)
+        assert r.blank_lines == sum(1 for n, t in lines if n > 1 and _strip(t) == "")
+        assert r.repeated_records == len(texts) - len(set(texts))
+        assert r.crlf == all(t.endswith("\r") for _, t in lines)
+        assert r.bom == lines[0][1].startswith("\ufeff") and r.header_cells == len(header)
+        for n, text, raw in records:
+            found = len(next(csv.reader([text])))
+            if found != len(header):
+                want_short[(f, n)] = (len(header), found, raw)
+        if all(h in header for h in CHURN.required_headers):
+            for i, (name, h) in enumerate(zip(CHURN.table_columns, CHURN.required_headers)):
+                p = header.index(h)
+                pattern = r"-?[0-9]+(\.[0-9]+)?" if i == 12 else r"-?[0-9]+"
+                vals = [c[p].strip() if p < len(c) else None for c in (next(csv.reader([t])) for t in texts)]
+                empty = sum(1 for v in vals if v is None or v == "")
+                bad = sum(1 for v in vals if v not in (None, "") and not re.fullmatch(pattern, v))
+                assert cells[(f, name)] == (len(vals), empty, bad)
+    assert short == want_short
