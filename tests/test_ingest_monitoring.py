@@ -143,3 +143,36 @@ def test_inventory_cells_and_short_rows(spark):
                 bad = sum(1 for v in vals if v not in (None, "") and not re.fullmatch(pattern, v))
                 assert cells[(f, name)] == (len(vals), empty, bad)
     assert short == want_short
+
+
+def test_range_violations(spark):
+    import math
+
+    from churnlens.plans import feature_quality
+
+    base = data_dir("odd")
+    df = duckdb.sql(f"select * from '{base}/subscriber_features.parquet'").fetchall()
+    cols = ["subscriber_id"] + CHURN.table_columns
+    want = []
+    for row in df:
+        rec = dict(zip(cols, row))
+        for name in CHURN.table_columns:
+            v = rec[name]
+            if v is None:
+                continue
+            if name == "customer_value":
+                bad = math.isnan(v) or math.isinf(v) or v < 0
+            elif name in ("complains", "churn"):
+                bad = v not in (0, 1)
+            elif name == "charge_amount":
+                bad = not 0 <= v <= 10
+            elif name == "age_group":
+                bad = not 1 <= v <= 5
+            elif name in ("tariff_plan", "status"):
+                bad = v not in (1, 2)
+            else:
+                bad = v < 0
+            if bad:
+                want.append((rec["subscriber_id"], name))
+    got = [(r.subscriber_id, r.column_name) for r in feature_quality.feature_range_violations(spark, base).collect()]
+    assert collections.Counter(got) == collections.Counter(want)

@@ -167,3 +167,32 @@ def test_request_instances_values(spark):
                                                        (got == want or (math.isinf(want) and math.isinf(got))))
         assert r.missing == [f for f in FEATURES if f not in element]
         assert r.extra_keys == sorted(k for k in element if k not in FEATURES)
+
+
+def json_type_name(v):
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, (int, float)):
+        return "number"
+    return {str: "string", list: "array", dict: "object"}[type(v)]
+
+
+def test_parse_request_bodies(spark):
+    base = data_dir("odd")
+    got = {r.request_id: tuple(r)[1:] for r in serving.parse_request_bodies(spark, base).collect()}
+    kept = dedupe_requests(spark.read.parquet(f"{base}/scoring_requests.parquet")).select("request_id", "body")
+    for r in kept.collect():
+        try:
+            if r.body is None or r.body.strip() == "":
+                raise ValueError
+            v = strict_loads(r.body)
+            ok = True
+        except (ValueError, RecursionError):
+            v, ok = None, False
+        is_obj = ok and isinstance(v, dict)
+        has = is_obj and "instances" in v
+        t = json_type_name(v["instances"]) if has else None
+        n = len(v["instances"]) if has and isinstance(v["instances"], list) else None
+        assert got[r.request_id] == (ok, is_obj, has, t, n), r.body
