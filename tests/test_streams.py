@@ -83,3 +83,22 @@ def test_late_row_side_output_within_per_row_bound(spark, tmp_path):
     assert sum(side.values()) > 0
     # Micro-batching can only lower the per-row count.
     assert all(n <= bound.get(day, 0) for day, n in side.items())
+
+
+def test_request_response_join_rows_are_right(spark):
+    from churnlens.operators.requests import dedupe_requests
+
+    base = data_dir("sf0.01")
+    s = streams.stream_request_response_join(spark, base)
+    req = dedupe_requests(spark.read.parquet(f"{base}/scoring_requests.parquet")).select(
+        "request_id", "client_id", "received_at")
+    resp = spark.read.parquet(f"{base}/scoring_responses.parquet").select(
+        "request_id", "responded_at", "http_status", "latency_ms")
+    pairs = req.join(resp, "request_id").filter(
+        "responded_at >= received_at and responded_at <= received_at + interval 10 minutes")
+    truth = (pairs.groupBy("request_id", "client_id", "received_at")
+             .agg(F.min(F.struct("responded_at", "http_status", "latency_ms")).alias("f"))
+             .select("request_id", "client_id", "received_at", "f.*"))
+    assert s.exceptAll(truth).count() == 0
+    assert s.count() == s.select("request_id").distinct().count()
+    assert s.count() >= 0.95 * truth.count()
