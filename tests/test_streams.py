@@ -102,3 +102,17 @@ def test_request_response_join_rows_are_right(spark):
     assert s.exceptAll(truth).count() == 0
     assert s.count() == s.select("request_id").distinct().count()
     assert s.count() >= 0.95 * truth.count()
+
+
+def test_stream_dedupe_first_rows(spark):
+    base = data_dir("sf0.01")
+    s = streams.stream_dedupe_requests(spark, base)
+    d = serving.dedupe_request_log(spark, base)
+    assert s.select("request_id").distinct().count() == d.count()
+    first = (s.groupBy("request_id").agg(F.min(F.struct("ingested_at", "received_at", "body", "client_id",
+                                                        "content_type")).alias("r"))
+             .select("request_id", "r.*"))
+    cols = ["request_id", "ingested_at", "received_at", "body", "client_id", "content_type"]
+    same = d.filter(~F.col("conflicting")).select(*cols)
+    emitted = first.join(same.select("request_id"), "request_id", "left_semi").select(*cols)
+    assert same.exceptAll(emitted).count() == 0 and emitted.exceptAll(same).count() == 0
