@@ -77,7 +77,8 @@ class NgramClassifier:
     def train(self, texts: list[str], labels: np.ndarray, epochs: int = 4, alpha: float = 0.5, beta: float = 1.0,
               l1: float = 0.02, l2: float = 0.02, seed: int = 0) -> None:
         """FTRL-proximal updates over four fifths of the rows; the rest fits the temperature."""
-        rows = [(t, self.vector(t, c)) for t, c in term_counts(pa.array(texts, pa.string()))]
+        sample = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+        rows = [(t, self.vector(t, c).astype(np.float32)) for part in slices([sample], "text") for t, c in term_counts(part["text"])]
         order = np.random.default_rng(seed).permutation(len(rows))
         held, used = order[:len(rows) // 5], order[len(rows) // 5:]
         z, n = np.zeros((2, (1 << BITS) + 1, len(self.classes)))
