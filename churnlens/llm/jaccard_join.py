@@ -34,6 +34,7 @@ from churnlens.llm.text_arrays import U64, mix, shingle_sets, slices, total_coun
 from churnlens.session import checkpoint_root
 
 TABLE_BITS = 20
+MARK_BITS = 22
 SIGNATURE_WORDS = 8
 
 
@@ -165,6 +166,21 @@ def _candidates(entries: DataFrame, percent: int, take_over: bool, block: int) -
     return dealt.mapInArrow(walk, "shingle long, a long, pos_a long, b long, pos_b long")
 
 
+def _mark(ids: pa.Array) -> np.ndarray:
+    return (mix(ids.to_numpy().view(U64)) >> U64(64 - MARK_BITS)).astype(np.int64)
+
+
+def _marked(ids: DataFrame) -> np.ndarray:
+    """A fixed-size table of flags in which every id's place is set, so that most other documents can be passed over."""
+    def count(batches):
+        counts = np.zeros(1 << MARK_BITS, np.int64)
+        for batch in batches:
+            counts[_mark(batch["id"])] = 1
+        return counts
+
+    return total_counts(ids, count, 1 << MARK_BITS) > 0
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets reach the similarity."""
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
@@ -193,26 +209,30 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     reaches by links, itself included: one row per input row.  Ids are whole
     numbers that identify documents.  Other columns of ``docs`` are ignored.
     """
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
+    checkpoint_root(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     described = _describe(docs, words, percent).checkpoint()
-    distinct = (described.filter("n > 0").groupBy("digest")
+    distinct = (described.filter("n > 0 AND id IS NOT NULL").groupBy("digest")
                 .agg(F.min("id").alias("id"), F.min_by(F.struct("n", "signature", "prefix"), "id").alias("set"))
                 .select("digest", "id", "set.*").checkpoint())
 
     index = distinct.select("id", "n", F.posexplode("prefix").alias("pos", "shingle"))
-    index = (index.withColumn("held", F.count("*").over(Window.partitionBy("shingle"))).filter("held > 1")
+    by_size = Window.partitionBy("shingle").orderBy("n")
+    near = (100 * F.lag("n").over(by_size) >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.lead("n").over(by_size))
+    index = (index.withColumn("held", F.count("*").over(Window.partitionBy("shingle"))).withColumn("near", near).filter("near").drop("near")
              .join(distinct.select("id", "signature"), "id").withColumn("label", F.col("id")).withColumn("pos", F.col("pos").cast("long")))
     first = _candidates(index, percent, True, block).checkpoint()
 
     pairs = first.select("a", "b").distinct()
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = spark.sparkContext.broadcast(_marked(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
 
     def full_sets(batches):
         for part in slices(batches, "text"):
+            part = part.filter(pa.array(wanted.value[_mark(part["id"])]))
             yield pa.RecordBatch.from_arrays([part["id"], pa.array([s.tobytes() for s in shingle_sets(part["text"], words)], pa.binary())], ["id", "shingles"])
 
-    sets = docs.join(ends, "id", "left_semi").mapInArrow(full_sets, "id long, shingles binary").checkpoint()
+    sets = docs.filter("id IS NOT NULL").mapInArrow(full_sets, "id long, shingles binary").checkpoint()
     links = _verified(pairs, sets, percent).checkpoint()
     roots = connected_components(links)
 
