@@ -10,8 +10,9 @@ distinct word shingles.  The join walks an inverted index and skips by position:
    prefix shingle, the sets that hold it, by set size and position.  Once a
    position rules a pair out, it rules out the rest of that size too, and the
    walk jumps to the next block; once a size does, the list's rest is skipped.
-3. A 512-bit parity signature bounds how far two sets differ from below, which
-   rejects nearly every other pair before a full set is read.
+3. Parity bits bound from below how far two sets differ: 512 of them during the
+   walk, and one per shingle afterwards.  They reject nearly every other pair
+   before a full set is read.
 4. A set takes over the answers of a set it was matched with: pairs already
    joined through others are skipped, so a list of n similar sets yields n - 1
    candidate links, not n * n.  The links are verified on the full sets.  A
@@ -51,10 +52,20 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
     return total_counts(docs.select("text"), count, 1 << TABLE_BITS)
 
 
-def _signature(shingles: np.ndarray) -> bytes:
-    """Bit i tells whether an odd number of shingles fall to it; two sets differ in at least as many shingles as bits."""
-    bits = np.bincount((mix(shingles, 1) & U64(64 * SIGNATURE_WORDS - 1)).astype(np.int64), minlength=64 * SIGNATURE_WORDS)
-    return np.packbits((bits & 1).astype(np.uint8)).tobytes()
+def _outline(shingles: np.ndarray) -> np.ndarray:
+    """Bytes whose bit i tells whether an odd number of shingles fall to it.
+
+    Two sets differ in at least as many shingles as their outlines do in bits.  A
+    set of n shingles has at least n bits; XOR of an outline's halves gives that of
+    half the length.
+    """
+    bits = max(64 * SIGNATURE_WORDS, 1 << max(len(shingles) - 1, 0).bit_length())
+    places = (mix(shingles, 1) & U64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(np.uint8))
+
+
+def _folded(outline: np.ndarray, size: int) -> np.ndarray:
+    return np.bitwise_xor.reduce(outline.reshape(-1, size), axis=0)
 
 
 def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -65,21 +76,23 @@ def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def describe(batches):
         for part in slices(batches, "text"):
             sets = shingle_sets(part["text"], words)
-            prefixes, digests, signatures = [], [], []
+            prefixes, digests, signatures, outlines = [], [], [], []
             for s in sets:
                 keep = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
                 rarity = table.value[(s >> U64(64 - TABLE_BITS)).astype(np.int64)]
                 prefixes.append(s[np.lexsort((s, rarity))[:keep]].view(np.int64))
                 digests.append(np.array([mix(s, 2).sum(dtype=U64), mix(s, 3).sum(dtype=U64)]).tobytes())
-                signatures.append(_signature(s))
+                outline = _outline(s)
+                outlines.append(np.int64(len(s)).tobytes() + outline.tobytes())
+                signatures.append(_folded(outline, 8 * SIGNATURE_WORDS).tobytes())
             offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 part["id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
-                pa.array(signatures, pa.binary()),
+                pa.array(signatures, pa.binary()), pa.array(outlines, pa.binary()),
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(prefixes)))],
-                ["id", "n", "digest", "signature", "prefix"])
+                ["id", "n", "digest", "signature", "outline", "prefix"])
 
-    return docs.mapInArrow(describe, "id long, n long, digest binary, signature binary, prefix array<long>")
+    return docs.mapInArrow(describe, "id long, n long, digest binary, signature binary, outline binary, prefix array<long>")
 
 
 class _Groups:
@@ -181,23 +194,45 @@ def _marked(ids: DataFrame) -> np.ndarray:
     return total_counts(ids, count, 1 << MARK_BITS) > 0
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets reach the similarity."""
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"))
+def _compare(pairs: DataFrame, details: DataFrame, test) -> DataFrame:
+    """The ``pairs(a, b)`` for whose ``details(id, value)`` the ``test`` of two byte strings holds."""
+    both = (pairs.join(details.select(F.col("id").alias("a"), F.col("value").alias("of_a")), "a")
+            .join(details.select(F.col("id").alias("b"), F.col("value").alias("of_b")), "b"))
 
     def check(batches):
         for batch in batches:
-            linked = []
-            for x, y in zip(batch["of_a"], batch["of_b"]):
-                x, y = np.frombuffer(x.as_buffer(), U64), np.frombuffer(y.as_buffer(), U64)
-                shared = len(x) + len(y) - len(np.union1d(x, y))
-                linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            passed = [test(x.as_buffer(), y.as_buffer()) for x, y in zip(batch["of_a"], batch["of_b"])]
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(passed, pa.bool_()))
 
     return both.select("a", "b", "of_a", "of_b").mapInArrow(check, "a long, b long")
 
 
+def _verified(pairs: DataFrame, docs: DataFrame, distinct: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose full sets reach the similarity.  Whole outlines come first, so that few full sets travel."""
+    def may_link(x, y):
+        x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+        n, x, y = int(x[:8].view(np.int64)[0]) + int(y[:8].view(np.int64)[0]), x[8:], y[8:]
+        size = min(len(x), len(y))
+        differ = np.bitwise_count(_folded(x, size) ^ _folded(y, size)).sum()
+        return (100 + percent) * int(differ) <= (100 - percent) * n
+
+    def link(x, y):
+        x, y = np.frombuffer(x, U64), np.frombuffer(y, U64)
+        shared = len(x) + len(y) - len(np.union1d(x, y))
+        return 100 * shared >= percent * (len(x) + len(y) - shared)
+
+    pairs = _compare(pairs, distinct.select("id", F.col("outline").alias("value")), may_link).checkpoint()
+    wanted = docs.sparkSession.sparkContext.broadcast(_marked(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
+
+    def full_sets(batches):
+        for part in slices(batches, "text"):
+            part = part.filter(pa.array(wanted.value[_mark(part["id"])]))
+            yield pa.RecordBatch.from_arrays([part["id"], pa.array([s.tobytes() for s in shingle_sets(part["text"], words)], pa.binary())], ["id", "value"])
+
+    sets = docs.filter("id IS NOT NULL").mapInArrow(full_sets, "id long, value binary").checkpoint()
+    return _compare(pairs, sets, link).checkpoint()
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                       percent: int = 80, block: int = 4096) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
@@ -214,7 +249,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     described = _describe(docs, words, percent).checkpoint()
     distinct = (described.filter("n > 0 AND id IS NOT NULL").groupBy("digest")
-                .agg(F.min("id").alias("id"), F.min_by(F.struct("n", "signature", "prefix"), "id").alias("set"))
+                .agg(F.min("id").alias("id"), F.min_by(F.struct("n", "signature", "outline", "prefix"), "id").alias("set"))
                 .select("digest", "id", "set.*").checkpoint())
 
     index = distinct.select("id", "n", F.posexplode("prefix").alias("pos", "shingle"))
@@ -224,16 +259,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
              .join(distinct.select("id", "signature"), "id").withColumn("label", F.col("id")).withColumn("pos", F.col("pos").cast("long")))
     first = _candidates(index, percent, True, block).checkpoint()
 
-    pairs = first.select("a", "b").distinct()
-    wanted = spark.sparkContext.broadcast(_marked(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
-
-    def full_sets(batches):
-        for part in slices(batches, "text"):
-            part = part.filter(pa.array(wanted.value[_mark(part["id"])]))
-            yield pa.RecordBatch.from_arrays([part["id"], pa.array([s.tobytes() for s in shingle_sets(part["text"], words)], pa.binary())], ["id", "shingles"])
-
-    sets = docs.filter("id IS NOT NULL").mapInArrow(full_sets, "id long, shingles binary").checkpoint()
-    links = _verified(pairs, sets, percent).checkpoint()
+    links = _verified(first.select("a", "b").distinct(), docs, distinct, words, percent)
     roots = connected_components(links)
 
     # What the first walk took over from others counts only where the verified links bear it out.
@@ -244,7 +270,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             .select("*", F.count("*").over(apart).alias("held"), F.min("label").over(apart).alias("least"), F.max("label").over(apart).alias("most"))
             .filter("least != most").drop("least", "most"))
     second = _candidates(rest.join(distinct.select("id", "n", "signature"), "id"), percent, False, block)
-    more = _verified(second.select("a", "b").distinct(), sets, percent)
+    more = _verified(second.select("a", "b").distinct(), docs, distinct, words, percent)
     roots = connected_components(links.unionByName(more))
 
     return (described.join(distinct.select("digest", F.col("id").alias("first_id")), "digest", "left")

@@ -111,9 +111,20 @@ def softmax(margins: np.ndarray) -> np.ndarray:
 
 
 def sample_per_class(labelled: DataFrame, rows_per_class: int) -> DataFrame:
-    """At most ``rows_per_class`` rows of each value of ``label``, chosen by a hash of ``id``; rows without a label are left out."""
+    """At most ``rows_per_class`` rows of each value of ``label``, chosen by a hash of ``id``; rows without a label are left out.
+
+    Labels are classes, so there are few.  Their counts give a share of hashes that
+    surely holds enough rows; only those are shuffled and ranked.
+    """
+    labelled = labelled.filter("label IS NOT NULL")
+    counts = labelled.groupBy("label").count().collect()
+    if not counts:
+        return labelled
+    enough = rows_per_class + 10 * rows_per_class**0.5 + 100
+    shares = F.create_map(*[F.lit(x) for r in counts for x in (r["label"], min(1.0, enough / r["count"]))])
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
     place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
-    return labelled.filter("label IS NOT NULL").withColumn("_place", place).filter(F.col("_place") <= rows_per_class).drop("_place")
+    return labelled.filter(draw <= shares[F.col("label")]).withColumn("_place", place).filter(F.col("_place") <= rows_per_class).drop("_place")
 
 
 def fit_classifier(labelled: DataFrame, rows_per_class: int = 1500) -> NgramClassifier:
