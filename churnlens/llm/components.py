@@ -28,12 +28,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         else:
             moved = moved.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
                 least.select("a", F.col("low").alias("b")))
-        return moved.filter("a != b").distinct()
+        return moved.filter("a != b")
 
     edges = links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     state = None
     while True:
-        edges = to_smallest(to_smallest(edges, larger=True), larger=False).checkpoint()
+        edges = to_smallest(to_smallest(edges, larger=True), larger=False).distinct().checkpoint()
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

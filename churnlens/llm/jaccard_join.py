@@ -271,7 +271,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             .filter("least != most").drop("least", "most"))
     second = _candidates(rest.join(distinct.select("id", "n", "signature"), "id"), percent, False, block)
     more = _verified(second.select("a", "b").distinct(), docs, distinct, words, percent)
-    roots = connected_components(links.unionByName(more))
+    if not more.isEmpty():
+        for end in ("a", "b"):  # links between components
+            more = more.join(roots.select(F.col("id").alias(end), "root"), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+        joined = connected_components(more).select(F.col("id").alias("root"), F.col("root").alias("joined"))
+        known = roots.unionByName(joined.select(F.col("root").alias("id"), "root")).distinct()
+        roots = known.join(joined, "root", "left").select("id", F.coalesce("joined", "root").alias("root")).groupBy("id").agg(F.min("root").alias("root"))
 
     return (described.join(distinct.select("digest", F.col("id").alias("first_id")), "digest", "left")
             .join(roots.withColumnRenamed("id", "first_id"), "first_id", "left")

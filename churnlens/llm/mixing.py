@@ -64,7 +64,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     if sum(targets.get(d, 0.0) for d in domains) <= 0:
         return (docs.select(F.col(id_col), F.lit(0).cast("long").alias("tokens"), F.lit(None).cast("string").alias("domain"),
                             F.lit(None).cast("map<string,double>").alias("posterior"), F.lit(1.0).alias("rate")))
-    weights = np.array([targets.get(d, 0.0) for d in domains])
+    weights = np.array([targets.get(d, 0.0) for d in domains], float)
     weights /= weights.sum()
     posteriors = posteriors.checkpoint()
 

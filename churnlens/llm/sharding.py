@@ -64,7 +64,7 @@ def assign_shards(df: DataFrame, key: str, shards: int, seed: int = 0) -> DataFr
     checkpoint folder.  Existing columns of those three names are replaced.
     """
     df = df.drop("row_number", "shard", "slot")
-    ties = F.xxhash64(*[F.col(c) for c in df.columns if c != key])
+    ties = F.xxhash64(*df.columns)
     numbered = (running_totals(df.withColumn("_all", F.lit(0)), ["_all"], [F.col(key).asc_nulls_first(), ties], {"row": F.lit(1)})
                 .drop("_all").withColumnRenamed("row_before", "row_number"))
     size = df.count()
