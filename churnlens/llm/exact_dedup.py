@@ -160,6 +160,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     checkpoint_root(docs.sparkSession)
     digests = text_digests(docs, id_col, text_col).checkpoint()
-    found = digests.join(build_index(digests), "digest")
+    index = build_index(digests).checkpoint()  # a plain table: Spark can then split a large group over tasks in the join
+    found = digests.join(index, "digest")
     return found.select(F.col("id").alias(id_col), F.col("keep").alias("keep_id"), F.col("copies").alias("group_size"),
                         F.col("id").eqNullSafe(F.col("keep")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))

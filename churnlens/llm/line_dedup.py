@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.session import checkpoint_root
+
 # Elements that never hold visible text, and those that end a line.
 HIDDEN = r"(?is)<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>|<head\b.*?</head\s*>"
 BREAKS = r"(?i)</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>"
@@ -47,14 +49,14 @@ def drop_boilerplate(pages: DataFrame, id_col: str = "page_id", url_col: str = "
     on every page costs one row per task.  The lines to drop are few for any host:
     their ratios sum to at most the mean number of lines of its pages.
     """
+    checkpoint_root(pages.sparkSession)
     split = pages.select(F.col(id_col), host_of(F.col(url_col)).alias("host"), visible_lines(F.col(html_col)).alias("lines"))
-    own = split.filter("host IS NOT NULL").select("host", F.explode(F.array_append(
-        F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line))), F.lit(None).cast("long"))).alias("line"))
-    counts = own.groupBy("host", "line").agg(F.count("*").alias("pages"))  # a null line stands for the page itself
-    common = (counts.filter(F.col("line").isNotNull() & (F.col("pages") >= least_pages))
-              .join(counts.filter("line IS NULL").select("host", F.col("pages").alias("of")), "host")
-              .filter(F.col("pages") > ratio * F.col("of"))
-              .groupBy("host").agg(F.collect_set("line").alias("common")))
+    own = split.filter("host IS NOT NULL").select("host", F.explode(F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))).alias("line"))
+    sizes = pages.groupBy(host_of(F.col(url_col)).alias("host")).agg(F.count("*").alias("of"))
+    common = (own.groupBy("host", "line").agg(F.count("*").alias("pages")).filter(F.col("pages") >= least_pages)
+              .join(sizes, "host").filter(F.col("pages") > ratio * F.col("of"))
+              .groupBy("host").agg(F.collect_set("line").alias("common"))
+              .checkpoint())  # a plain table: Spark can then split a large host's pages over tasks in the join
     kept = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("common", F.xxhash64(line)), F.lit(False)))
     return (split.join(common, "host", "left")
             .select(F.col(id_col), "host", F.array_join(kept, "\n").alias("text"), F.size("lines").alias("n_lines"),
