@@ -122,6 +122,8 @@ def fit_logistic(df: DataFrame, features: list[str], label: str, weight: str | N
         theta, obj, g, hess = cand, new_obj, new_g, new_h
         if delta <= tol * max(1.0, float(np.max(np.abs(theta)))):
             break
+    else:
+        raise FitError(f"no convergence after {max_iter} steps; the last one moved a weight by {delta:.3g}")
     return FitResult(weights=tuple(float(v) for v in theta[:-1]), intercept=float(theta[-1]),
                      iterations=it, loss=obj, rows=int(check["n"]))
 

@@ -64,7 +64,7 @@ def bin_of(b: FeatureBaseline, value: Column, clamp: bool) -> Column:
     """
     x = value.cast("double")
     if b.categorical:
-        inner = F.floor(x)
+        inner = F.floor(F.greatest(F.lit(-2.0**31), F.least(F.lit(2.0**31 - 1), x)))  # clients may send any number
     else:
         raw = F.floor(F.lit(BINS) * (x - F.lit(b.low)) / F.lit(b.high - b.low))
         inner = F.greatest(F.lit(0), F.least(F.lit(BINS - 1), raw)) if clamp else F.least(F.lit(BINS - 1), raw)

@@ -61,7 +61,8 @@ def service_levels(checked: DataFrame, groups: list[str]) -> DataFrame:
 
     key = groups or ["_all"]
     c = checked if groups else checked.withColumn("_all", F.lit(0))
-    agg = c.groupBy(*key).agg(*service_level_aggs())
+    # Without groups there is one row, also for an empty log.
+    agg = c.groupBy(*key).agg(*service_level_aggs()) if groups else c.agg(*service_level_aggs()).withColumn("_all", F.lit(0))
     p95 = exact_quantiles(c, key, "latency_ms", [0.95], ["p95_latency_ms"])
     out = agg.join(p95, key, "left").select(
         *groups, "responses", "http_failure_rate", "p95_latency_ms", "successes",

@@ -103,7 +103,7 @@ def model_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     out = agg.select("rows", F.inline(rows))
     tp, fp, tn, fn = (F.col(c) for c in ("tp", "fp", "tn", "fn"))
     return out.select("model_version", "tp", "fp", "tn", "fn",
-                      ((tp + tn) / F.col("rows")).alias("accuracy"),
+                      F.when(F.col("rows") > 0, (tp + tn) / F.col("rows")).alias("accuracy"),
                       F.when(tp + fp > 0, tp / (tp + fp)).alias("precision"),
                       F.when(tp + fn > 0, tp / (tp + fn)).alias("recall"))
 

@@ -83,12 +83,12 @@ def stream_prediction_log(spark: SparkSession, base_dir: str, model_version: str
 
 
 def stream_dedupe_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Request rows with repeats dropped on the stream within a 1-hour watermark."""
+    """Each request's first arriving row, written once even if copies arrive days apart."""
     run = scratch_path(spark, "stream_dedupe_requests")
     stream = _replay(spark, base_dir, "scoring_requests", "ingested_at", run)
     sink = os.path.join(run, "deduped")
     _drain(jobs.dedupe_job(stream, sink, os.path.join(run, "checkpoint")))
-    return spark.read.schema(stream.schema).parquet(sink)
+    return read_sink(spark, sink, stream.schema).select(*stream.columns)
 
 
 def stream_service_levels(spark: SparkSession, base_dir: str) -> DataFrame:

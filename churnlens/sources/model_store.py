@@ -9,6 +9,7 @@ the scoring plan.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,21 +26,23 @@ class ModelError(ValueError):
 def load_model(weights: DataFrame, version: str, spec: FeatureSpec) -> LinearModel:
     """Load one version; fail if it is missing, incomplete or ambiguous."""
     d = len(spec.features)
-    rows = (weights.filter(F.col("model_version") == version)
-            .select("position", "feature", "weight").distinct()
-            .limit(4 * (d + 1)).collect())
+    rows = (weights.filter((F.col("model_version") == version) & F.col("position").between(0, d)).groupBy("position")
+            .agg(F.collect_set(F.when(F.col("feature").isin(spec.coefficient_names), F.col("feature")).otherwise("")).alias("names"),
+                 F.min("weight").alias("low"), F.max("weight").alias("high"), F.count_if(F.col("weight").isNull()).alias("nulls"))
+            .collect())  # a row per coefficient
     if not rows:
         raise ModelError(f"model version {version!r} not found")
-    by_pos: dict[int, list] = {}
-    for r in rows:
-        by_pos.setdefault(int(r["position"]), []).append(r)
+    by_pos = {int(r["position"]): r for r in rows}
     missing = [spec.coefficient_names[p] for p in range(d + 1) if p not in by_pos]
     if missing:
         raise ModelError(f"model version {version!r} lacks {missing}")
-    dup = [p for p, rs in by_pos.items() if len(rs) > 1]
+    wrong = [p for p, r in by_pos.items() if r["names"] != [spec.coefficient_names[p]]]
+    if wrong:
+        raise ModelError(f"model version {version!r} has other feature names at positions {sorted(wrong)}")
+    dup = [p for p, r in by_pos.items() if r["nulls"] or r["low"] != r["high"] or not math.isfinite(r["low"])]
     if dup:
-        raise ModelError(f"model version {version!r} has conflicting rows at positions {sorted(dup)}")
-    ws = [float(by_pos[p][0]["weight"]) for p in range(d + 1)]
+        raise ModelError(f"model version {version!r} has conflicting, null or non-finite weights at positions {sorted(dup)}")
+    ws = [float(by_pos[p]["low"]) for p in range(d + 1)]
     return LinearModel(version=version, weights=tuple(ws[:d]), intercept=ws[d])
 
 
@@ -65,8 +68,8 @@ def save_model(spark: SparkSession, model: LinearModel, spec: FeatureSpec, path:
 
 def read_saved_models(spark: SparkSession, path: str) -> DataFrame:
     """All versions saved with :func:`save_model` under ``path``."""
-    return (spark.read.option("basePath", path).parquet(path)
-            .withColumn("model_version", F.col("model_version").cast("string"))
+    schema = "position int, feature string, weight double, trained_at timestamp, model_version string"
+    return (spark.read.schema(schema).option("basePath", path).parquet(path)
             .select("model_version", "position", "feature", "weight", "trained_at"))
 
 

@@ -116,3 +116,9 @@ def test_stream_dedupe_first_rows(spark):
     same = d.filter(~F.col("conflicting")).select(*cols)
     emitted = first.join(same.select("request_id"), "request_id", "left_semi").select(*cols)
     assert same.exceptAll(emitted).count() == 0 and emitted.exceptAll(same).count() == 0
+
+
+def test_scoring_writes_each_request_once_when_copies_are_days_apart(spark):
+    answered = streams.score_request_stream(spark, data_dir("odd"))
+    sent = spark.read.parquet(f"{data_dir('odd')}/scoring_requests.parquet").select("request_id").distinct().count()
+    assert answered.count() == answered.select("request_id").distinct().count() == sent
