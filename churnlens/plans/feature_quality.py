@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.numbers import is_finite
 from churnlens.operators.feature_table import training_readiness as readiness_rows
 from churnlens.operators.feature_table import usable_rows
+from churnlens.sources.result_tables import replace_result, result_table
 from churnlens.sources.tables import read_table
 from churnlens.spec import CHURN, FeatureSpec
 
@@ -112,15 +113,20 @@ def _domain_rules(spec: FeatureSpec) -> list[tuple[str, object]]:
     return rules
 
 
-def feature_range_violations(spark: SparkSession, base_dir: str, spec: FeatureSpec = CHURN) -> DataFrame:
-    """One row per table row and column whose value is outside its domain."""
+def feature_range_violations(spark: SparkSession, base_dir: str, spec: FeatureSpec = CHURN,
+                             table: str | None = None) -> DataFrame:
+    """One row per table row and column whose value is outside its domain.
+
+    They replace the content of ``table`` (default: result table ``feature_range_violations``).
+    """
     items = [F.when(cond, F.struct(F.lit(name).alias("column_name"),
                                    F.col(name).cast("string").alias("value")))
              for name, cond in _domain_rules(spec)]
     found = F.filter(F.array(*items), lambda x: x.isNotNull())
-    return (_features(spark, base_dir).select(spec.key, found.alias("_v"))
-            .filter(F.size("_v") > 0)
-            .select(spec.key, F.inline("_v")))
+    broken = (_features(spark, base_dir).select(spec.key, found.alias("_v"))
+              .filter(F.size("_v") > 0)
+              .select(spec.key, F.inline("_v")))
+    return replace_result(broken, table or result_table(spark, "feature_range_violations"))
 
 
 def duplicate_subscribers(spark: SparkSession, base_dir: str, spec: FeatureSpec = CHURN) -> DataFrame:

@@ -21,6 +21,8 @@ from churnlens.operators.requests import dedupe_requests
 from churnlens.operators.responses import in_sample
 from churnlens.operators.scoring import predict_label, predict_probability
 from churnlens.plans.serving import load_version, parse_log, parsed_log, request_log
+from churnlens.session import checkpoint_root
+from churnlens.sources.result_tables import replace_result, result_table
 from churnlens.sources.tables import read_table
 from churnlens.spec import CHURN
 
@@ -124,13 +126,19 @@ def windowed_drift(spark: SparkSession, base_dir: str) -> DataFrame:
                     distance(F.col("metric"), prev, F.col("shares")).alias("drift_previous"))
 
 
-def drift_monitor_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily drift of a stable 10% sample of requests, flagged against thresholds."""
+def drift_monitor_daily(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Daily drift of a stable 10% sample of requests, flagged against thresholds.
+
+    The flagged rows replace the content of ``table`` (default: result table ``sampled_drift_alerts``).
+    """
+    checkpoint_root(spark)
     d = _daily_drift(spark, base_dir, sampled=True)
     t = _thresholds(spark, base_dir)
-    return (d.join(t, "feature").filter(F.col("rows") >= F.col("min_rows"))
-            .select("day", "feature", "rows", "metric", "drift", F.col("drift_threshold").alias("threshold"),
-                    (F.col("drift") > F.col("drift_threshold")).alias("alert")))
+    judged = (d.join(t, "feature").filter(F.col("rows") >= F.col("min_rows"))
+              .select("day", "feature", "rows", "metric", "drift", F.col("drift_threshold").alias("threshold"),
+                      (F.col("drift") > F.col("drift_threshold")).alias("alert"))).checkpoint()
+    replace_result(judged.filter("alert"), table or result_table(spark, "sampled_drift_alerts"))
+    return judged
 
 
 def attribution_skew(spark: SparkSession, base_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
@@ -160,8 +168,11 @@ def attribution_drift_daily(spark: SparkSession, base_dir: str, model_version: s
     return _daily_attribution(spark, base_dir, model_version)
 
 
-def drift_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per day, feature and kind whose drift exceeds its threshold."""
+def drift_alerts(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """One row per day, feature and kind whose drift exceeds its threshold.
+
+    They replace the content of ``table`` (default: result table ``drift_alerts``).
+    """
     t = _thresholds(spark, base_dir)
     drift = _daily_drift(spark, base_dir).select("day", "feature", "rows", F.lit("drift").alias("kind"),
                                                  F.col("drift").alias("value"))
@@ -169,9 +180,10 @@ def drift_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
         "day", "feature", "rows", F.lit("attribution").alias("kind"), F.col("drift").alias("value"))
     both = drift.unionByName(attr).join(t, "feature")
     threshold = F.when(F.col("kind") == "drift", F.col("drift_threshold")).otherwise(F.col("attribution_threshold"))
-    return (both.withColumn("threshold", threshold)
-            .filter((F.col("rows") >= F.col("min_rows")) & (F.col("value") > F.col("threshold")))
-            .select("day", "feature", "kind", "value", "threshold", "rows"))
+    alerts = (both.withColumn("threshold", threshold)
+              .filter((F.col("rows") >= F.col("min_rows")) & (F.col("value") > F.col("threshold")))
+              .select("day", "feature", "kind", "value", "threshold", "rows"))
+    return replace_result(alerts, table or result_table(spark, "drift_alerts"))
 
 
 def instance_attributions(spark: SparkSession, base_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:

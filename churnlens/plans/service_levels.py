@@ -146,8 +146,10 @@ def sampled_service_levels(spark: SparkSession, base_dir: str, rate: float = 0.1
     scopes = F.when(in_sample(F.col("request_id"), rate), F.array(F.lit("full"), F.lit("sample"))) \
         .otherwise(F.array(F.lit("full")))
     tagged = c.withColumn("scope", F.explode(scopes))
-    out = service_levels(tagged, ["scope"])
-    return out.select("scope", "responses", "http_failure_rate", "p95_latency_ms", "successes",
+    both = spark.createDataFrame([("full",), ("sample",)], "scope string")  # also when nothing was logged
+    out = both.join(service_levels(tagged, ["scope"]), "scope", "left")
+    return out.select("scope", F.coalesce("responses", F.lit(0)).alias("responses"), "http_failure_rate", "p95_latency_ms",
+                      F.coalesce("successes", F.lit(0)).alias("successes"),
                       F.coalesce("passed", F.lit(False)).alias("passed"))
 
 

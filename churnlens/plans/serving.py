@@ -19,6 +19,7 @@ from churnlens.operators.requests import (
 )
 from churnlens.operators.scoring import LinearModel, predict_label, predict_probability
 from churnlens.sources.model_store import load_model
+from churnlens.sources.result_tables import replace_result, result_table
 from churnlens.sources.tables import read_table
 from churnlens.spec import CHURN, FeatureSpec
 
@@ -108,10 +109,14 @@ def answer_requests(log: ParsedLog, model: LinearModel, spec: FeatureSpec = CHUR
                            response_body(F.col("predictions"), F.col("error_code")).alias("response_body"))
 
 
-def score_request_log(spark: SparkSession, base_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
-    """The service's answer to every logged request, with one stored model version."""
+def score_request_log(spark: SparkSession, base_dir: str, model_version: str = DEFAULT_VERSION,
+                      table: str | None = None) -> DataFrame:
+    """The service's answer to every logged request, with one stored model version.
+
+    The answers replace the content of ``table`` (default: result table ``responses``).
+    """
     model = load_version(spark, base_dir, model_version)
-    return answer_requests(parsed_log(spark, base_dir), model)
+    return replace_result(answer_requests(parsed_log(spark, base_dir), model), table or result_table(spark, "responses"))
 
 
 def score_instances(instances: DataFrame, model: LinearModel, spec: FeatureSpec = CHURN) -> DataFrame:

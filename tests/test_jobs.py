@@ -1,8 +1,12 @@
 """The load and training jobs end to end: CSV lines to table to stored model."""
 
-from churnlens.jobs.etl import run_etl
+import pytest
+
+from churnlens.jobs.etl import load_csv_folder, run_etl
 from churnlens.jobs.train import run_training
+from churnlens.sources.csv_lines import read_csv_lines
 from churnlens.sources.model_store import read_saved_models
+from churnlens.spec import CHURN
 from tests.conftest import data_dir
 
 
@@ -14,3 +18,35 @@ def test_load_then_train(spark, tmp_path):
     stored = read_saved_models(spark, str(tmp_path / "models"))
     assert stored.filter("model_version = 'v1'").count() == 14
     assert len(model.weights) == 13
+
+
+def test_load_a_folder_of_csv_files(spark, tmp_path):
+    names = list(CHURN.required_headers)
+    exports = tmp_path / "exports"
+    (exports / "later").mkdir(parents=True)
+    values = [str(i) for i in range(1, 15)]
+    (exports / "a.csv").write_text("\n".join([",".join(names), ",".join(values), "", ",".join(values)]) + "\n")
+    (exports / "later" / "b.csv").write_text(",".join(["Notes", *names[::-1]]) + "\r\n" + ",".join(['"x, y"', *values[::-1]]) + "\r\n")
+    (exports / "padded.csv").write_text(",".join([names[0], " Complains ", *names[2:]]) + "\n" + ",".join(values) + "\n")
+    (exports / "notes.txt").write_text("not an export\n")
+    for _ in range(2):  # the second load replaces the first
+        assert load_csv_folder(spark, str(exports), "loaded_exports") == 3
+        assert [tuple(r) for r in spark.table("loaded_exports").collect()] == [tuple([*range(1, 13), 13.0, 14])] * 3
+    spark.sql("DROP TABLE loaded_exports")
+    (tmp_path / "none").mkdir()
+    with pytest.raises(ValueError):
+        load_csv_folder(spark, str(tmp_path / "none"), "loaded_exports")
+
+
+def test_line_numbers_hold_when_files_are_split(spark, tmp_path):
+    texts = {"long.csv": [f"{i}" * (i % 7) for i in range(5000)], "short.csv": ["one"]}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        got = read_csv_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = [(name, i, line) for name, lines in texts.items() for i, line in enumerate(lines, 1)]
+    assert sorted((r.file_name.rsplit("/", 1)[1], r.line_no, r.line) for r in got) == sorted(want)
