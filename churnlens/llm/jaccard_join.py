@@ -278,6 +278,6 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         known = roots.unionByName(joined.select(F.col("root").alias("id"), "root")).distinct()
         roots = known.join(joined, "root", "left").select("id", F.coalesce("joined", "root").alias("root")).groupBy("id").agg(F.min("root").alias("root"))
 
-    return (described.join(distinct.select("digest", F.col("id").alias("first_id")), "digest", "left")
-            .join(roots.withColumnRenamed("id", "first_id"), "first_id", "left")
-            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("root", "first_id", "id").alias("component_id")))
+    labels = distinct.select("digest", "id").join(roots, "id", "left").select("digest", F.coalesce("root", "id").alias("label"))
+    return (described.select("id", "n", "digest").join(labels, "digest", "left")
+            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("label", "id").alias("component_id")))
