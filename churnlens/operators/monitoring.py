@@ -7,11 +7,10 @@ the baseline range and the base-2 Jensen-Shannon divergence.  Null, NaN and
 infinite values form bin -1.
 
 Served values are binned with the baseline's edges and counted per window
-and bin: that histogram is the only state any drift metric needs.  Each
-(window, feature) histogram becomes a small ``map<bin, share>`` and meets
-its feature's baseline map through an equi-join on the feature (13 rows);
-the distance is evaluated with higher-order functions over the union of
-bins.  Nothing is cross-joined and no histogram reaches the driver.
+and bin: that histogram is the only state any drift metric needs.  Served and
+baseline shares meet as rows per (window, feature, bin), and two aggregations
+give the distance.  Nothing is cross-joined, no window's bins are gathered in
+one value, and no histogram reaches the driver.
 """
 
 from __future__ import annotations
@@ -97,53 +96,65 @@ def served_bins(instances: DataFrame, stats: list[FeatureBaseline], keys: list[s
     return instances.select(*keys, F.inline(items))
 
 
-def histograms(instances: DataFrame, stats: list[FeatureBaseline], keys: list[str]) -> DataFrame:
-    """Served counts per ``keys``, feature and bin (map-side combined)."""
-    return served_bins(instances, stats, keys).groupBy(*keys, "feature", "bin").agg(F.count("*").alias("rows"))
+def histograms(instances: DataFrame, stats: list[FeatureBaseline], keys: list[str],
+               model: LinearModel | None = None) -> DataFrame:
+    """Served counts per ``keys``, feature and bin (map-side combined).
+
+    With a ``model``, ``attribution`` sums the bin's absolute attributions, so
+    that one pass over the instances serves both kinds of monitoring.
+    """
+    if model is None:
+        return served_bins(instances, stats, keys).groupBy(*keys, "feature", "bin").agg(F.count("*").alias("rows"))
+    items = F.array(*[
+        F.struct(F.lit(b.request).alias("feature"), bin_of(b, F.col(b.name), clamp=True).alias("bin"),
+                 F.abs(F.lit(model.weights[i]) * (F.col(b.name).cast("double") - F.lit(b.mean))).alias("_a"))
+        for i, b in enumerate(stats)])
+    return (instances.select(*keys, F.inline(items)).groupBy(*keys, "feature", "bin")
+            .agg(F.count("*").alias("rows"), F.sum("_a").alias("attribution")))
 
 
-def share_maps(hist: DataFrame, keys: list[str]) -> DataFrame:
-    """Per ``keys`` and feature: rows and ``map<bin, share>``."""
-    g = hist.groupBy(*keys, "feature").agg(F.sum("rows").alias("rows"),
-                                           F.collect_list(F.struct("bin", "rows")).alias("_e"))
-    shares = F.transform("_e", lambda e: F.struct(e["bin"], e["rows"] / F.col("rows")))
-    return g.select(*keys, "feature", F.col("rows").cast("long").alias("rows"),
-                    F.map_from_entries(shares).alias("shares"))
+def histogram_attributions(hist: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys`` and feature: rows and the feature's share of all absolute attributions."""
+    per_feature = hist.groupBy(*keys, "feature").agg(F.sum("rows").alias("rows"), F.sum("attribution").alias("_a"))
+    total = F.sum("_a").over(Window.partitionBy(*keys))  # 13 rows each
+    return per_feature.select(*keys, "feature", "rows", F.when(total > 0, F.col("_a") / total).alias("share"))
 
 
-def baseline_maps(profile: DataFrame) -> DataFrame:
-    """Per feature: metric and ``map<bin, share>`` of the baseline (13 rows)."""
-    return (profile.groupBy("feature")
-            .agg(F.first(F.when(F.col("kind") == "categorical", "l_inf").otherwise("jensen_shannon")).alias("metric"),
-                 F.map_from_entries(F.collect_list(F.struct("bin", "share"))).alias("baseline")))
+def bin_shares(hist: DataFrame, keys: list[str]) -> DataFrame:
+    """Add to each bin its ``share`` of the rows of its ``keys`` and feature."""
+    totals = hist.groupBy(*keys, "feature").agg(F.sum("rows").alias("_n"))
+    return hist.join(totals, [*keys, "feature"]).select(*keys, "feature", "bin", "rows", (F.col("rows") / F.col("_n")).alias("share"))
 
 
 def _xlog(a: Column, m: Column) -> Column:
     return F.when(a > 0, a * F.log2(a / m)).otherwise(F.lit(0.0))
 
 
-def distance(metric: Column, p: Column, q: Column) -> Column:
-    """L-infinity or Jensen-Shannon distance between two ``map<bin, share>``."""
-    keys = F.array_union(F.map_keys(p), F.map_keys(q))
-
-    def share(mp: Column, k: Column) -> Column:
-        return F.coalesce(F.element_at(mp, k), F.lit(0.0))
-
-    linf = F.array_max(F.transform(keys, lambda k: F.abs(share(p, k) - share(q, k))))
+def distances(left: DataFrame, right: DataFrame, keys: list[str], stats: list[FeatureBaseline]) -> DataFrame:
+    """Per ``keys`` and feature: ``metric`` and the ``drift`` between two sets of bin shares.
 
-    def js_term(acc: Column, k: Column) -> Column:
-        a, b = share(p, k), share(q, k)
-        m = (a + b) / 2
-        return acc + 0.5 * _xlog(a, m) + 0.5 * _xlog(b, m)
-
-    js = F.aggregate(keys, F.lit(0.0), js_term)
-    return F.when(p.isNull() | q.isNull(), F.lit(None).cast("double")).when(metric == "l_inf", linf).otherwise(js)
-
-
-def drift_against_baseline(maps: DataFrame, base: DataFrame) -> DataFrame:
-    """Add ``metric`` and ``drift`` (served map versus baseline map)."""
-    return (maps.join(base, "feature")
-            .withColumn("drift", distance(F.col("metric"), F.col("baseline"), F.col("shares"))))
+    Bins are matched and summed up as rows, however many values clients send.  A
+    side without any bins gives a null drift.
+    """
+    p, q = F.col("p"), F.col("q")
+    bins = (left.select(*keys, "feature", "bin", F.col("share").alias("p"), F.lit(0.0).alias("q"))
+            .unionByName(right.select(*keys, "feature", "bin", F.lit(0.0).alias("p"), F.col("share").alias("q")))
+            .groupBy(*keys, "feature", "bin").agg(F.sum("p").alias("p"), F.sum("q").alias("q")))
+    middle = (p + q) / 2
+    metric = F.when(F.col("feature").isin([b.request for b in stats if b.categorical]), "l_inf").otherwise("jensen_shannon")
+    return (bins.groupBy(*keys, "feature")
+            .agg(F.max(F.abs(p - q)).alias("_linf"), F.sum(0.5 * _xlog(p, middle) + 0.5 * _xlog(q, middle)).alias("_js"),
+                 ((F.sum("p") > 0) & (F.sum("q") > 0)).alias("_both"))
+            .withColumn("metric", metric)
+            .select(*keys, "feature", "metric",
+                    F.when(F.col("_both"), F.when(F.col("metric") == "l_inf", F.col("_linf")).otherwise(F.col("_js"))).alias("drift")))
+
+
+def drift_from_baseline(hist: DataFrame, profile: DataFrame, keys: list[str], stats: list[FeatureBaseline]) -> DataFrame:
+    """Per ``keys`` and feature of a served histogram: rows, ``metric`` and ``drift`` from the baseline."""
+    served = hist.groupBy(*keys, "feature").agg(F.sum("rows").alias("rows"))
+    baseline = served.select(*keys, "feature").join(profile.select("feature", "bin", "share"), "feature")
+    return served.join(distances(baseline, bin_shares(hist, keys), keys, stats), [*keys, "feature"])
 
 
 def attributions(instances: DataFrame, model: LinearModel, stats: list[FeatureBaseline], keys: list[str]) -> DataFrame:

@@ -19,9 +19,11 @@ from churnlens.session import checkpoint_root
 
 
 def running_totals(df: DataFrame, groups: list[str], order: list[Column], values: dict[str, Column],
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, totals: bool = False) -> DataFrame:
     """Add ``<name>_before`` = sum of ``values[name]`` over preceding rows.
 
+    ``totals`` also adds ``<name>_total``, the sum over the whole group.
+
     Rows with equal order keys keep a deterministic but unspecified relative
     order; callers that need a strict order pass keys that make it total.
     """
@@ -35,7 +37,9 @@ def running_totals(df: DataFrame, groups: list[str], order: list[Column], values
     per_part = ranged.groupBy("_pid", *groups).agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in values])
     w_off = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select("_pid", *groups, *[F.coalesce(F.sum(f"_t_{k}").over(w_off), F.lit(0)).alias(f"_o_{k}")
-                                                  for k in values])
+                                                  for k in values],
+                              *[F.sum(f"_t_{k}").over(Window.partitionBy(*groups)).alias(f"{k}_total")
+                                for k in values if totals])
     w_in = Window.partitionBy("_pid", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     out = ranged.join(offsets, ["_pid", *groups])
     for k in values:
@@ -47,32 +51,25 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, qs: list[float
                     names: list[str] | None = None) -> DataFrame:
     """Exact quantiles per group by linear interpolation at position q*(n-1).
 
-    Every non-null value is ranked within its group by range-partitioned
-    running counts, so even one group holding most rows is spread over
-    many tasks; only the two order statistics around each position are
-    kept.  Returns one row per group with one column per quantile.
+    Equal values are counted first, and only distinct values are ranked, by
+    range-partitioned running counts.  So neither a group nor a value that
+    holds most rows lands in one task.  Returns one row per group with one
+    column per quantile; without groups always one row.
     """
     names = names or [f"q{i}" for i in range(len(qs))]
-    key = groups or ["_all"]
-    base = df.select(*[F.col(g) for g in groups], F.col(value).cast("double").alias("_x"))
-    if not groups:
-        base = base.withColumn("_all", F.lit(0))
-    base = base.filter(F.col("_x").isNotNull())
-    ranked = running_totals(base, key, [F.col("_x")], {"_r": F.lit(1)})
-    sizes = base.groupBy(*key).agg(F.count("*").alias("_n"))
+    counts = (df.select(*groups, F.col(value).cast("double").alias("_x")).filter("_x IS NOT NULL")
+              .groupBy(*groups, "_x").agg(F.count("*").alias("_n")))
+    ranked = running_totals(counts, groups, [F.col("_x")], {"_r": F.col("_n")}, totals=True)
+    first = F.col("_r_before")
+
+    def value_at(i: Column) -> Column:
+        return F.max(F.when((first <= i) & (i < first + F.col("_n")), F.col("_x")))
+
     picks = []
     for i, q in enumerate(qs):
-        pos = F.lit(q) * (F.col("_n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        picks += [F.max(F.when(F.col("_r_before") == lo, F.col("_x"))).alias(f"_lo{i}"),
-                  F.max(F.when(F.col("_r_before") == hi, F.col("_x"))).alias(f"_hi{i}"),
-                  F.first(pos - lo).alias(f"_f{i}")]
-    near = ranked.join(sizes, key)
-    wanted = F.lit(False)
-    for q in qs:
-        pos = F.lit(q) * (F.col("_n") - 1)
-        wanted = wanted | (F.col("_r_before") == F.floor(pos)) | (F.col("_r_before") == F.ceil(pos))
-    agg = near.filter(wanted).groupBy(*key).agg(*picks)
-    out = agg.select(*key, *[(F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}")))
-                            .alias(n) for i, n in enumerate(names)])
-    return out.drop("_all") if not groups else out
+        pos = F.lit(q) * (F.col("_r_total") - 1)
+        picks += [value_at(F.floor(pos)).alias(f"_lo{i}"), value_at(F.ceil(pos)).alias(f"_hi{i}"),
+                  F.max(pos - F.floor(pos)).alias(f"_f{i}")]
+    return ranked.groupBy(*groups).agg(*picks).select(
+        *groups, *[(F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(n)
+                   for i, n in enumerate(names)])

@@ -56,18 +56,17 @@ def service_levels(checked: DataFrame, groups: list[str]) -> DataFrame:
 
     The p95 comes from :func:`exact_quantiles`, which ranks latencies by
     range partitioning instead of gathering a group's values in one task.
+    Without groups there is one row, also for an empty log.
     """
     from churnlens.operators.ranking import exact_quantiles
 
-    key = groups or ["_all"]
-    c = checked if groups else checked.withColumn("_all", F.lit(0))
-    # Without groups there is one row, also for an empty log.
-    agg = c.groupBy(*key).agg(*service_level_aggs()) if groups else c.agg(*service_level_aggs()).withColumn("_all", F.lit(0))
-    p95 = exact_quantiles(c, key, "latency_ms", [0.95], ["p95_latency_ms"])
-    out = agg.join(p95, key, "left").select(
-        *groups, "responses", "http_failure_rate", "p95_latency_ms", "successes",
-        passed(F.col("http_failure_rate"), F.col("p95_latency_ms"), F.col("successes")).alias("passed"))
-    return out
+    counts = checked.groupBy(*groups).agg(*service_level_aggs())
+    p95 = exact_quantiles(checked, groups, "latency_ms", [0.95], ["p95_latency_ms"])
+    # Each group has one row in either result; stacking them also works without a join key.
+    measures = ["responses", "http_failure_rate", "p95_latency_ms", "successes"]
+    both = counts.unionByName(p95, allowMissingColumns=True).groupBy(*groups).agg(*[F.max(m).alias(m) for m in measures])
+    return both.select(*groups, *measures, passed(
+        F.col("http_failure_rate"), F.col("p95_latency_ms"), F.col("successes")).alias("passed"))
 
 
 def passed(rate: Column, p95: Column, successes: Column) -> Column:

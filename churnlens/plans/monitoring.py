@@ -9,13 +9,13 @@ from churnlens.operators.feature_table import usable_rows
 from churnlens.operators.monitoring import (
     attribution_shares,
     attributions,
-    baseline_maps,
     baseline_profile,
     baseline_stats,
-    distance,
-    drift_against_baseline,
+    bin_shares,
+    distances,
+    drift_from_baseline,
+    histogram_attributions,
     histograms,
-    share_maps,
 )
 from churnlens.operators.requests import dedupe_requests
 from churnlens.operators.responses import in_sample
@@ -107,23 +107,32 @@ def daily_served_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drift of each served feature over the whole log from the baseline."""
     _, stats, profile = _baseline(spark, base_dir)
-    hist = histograms(_served(spark, base_dir), stats, [])
-    d = drift_against_baseline(share_maps(hist, []), baseline_maps(profile))
-    return d.select("feature", "metric", F.col("rows").alias("served_rows"), "drift")
+    hist = _stored(histograms(_served(spark, base_dir), stats, []))
+    return drift_from_baseline(hist, profile, [], stats).select("feature", "metric", F.col("rows").alias("served_rows"), "drift")
 
 
-def _daily_drift(spark: SparkSession, base_dir: str, sampled: bool = False) -> DataFrame:
-    _, stats, profile = _baseline(spark, base_dir)
-    hist = histograms(_served(spark, base_dir, sampled), stats, ["day"])
-    return drift_against_baseline(share_maps(hist, ["day"]), baseline_maps(profile))
+def _stored(hist: DataFrame) -> DataFrame:
+    """A checkpointed histogram: small, and read several times where the log should be read once."""
+    checkpoint_root(hist.sparkSession)
+    return hist.checkpoint()
 
 
 def windowed_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day and feature: drift from the baseline and from the previous day."""
-    d = _daily_drift(spark, base_dir)
-    prev = _previous_day(d, "shares")
-    return d.select("day", "feature", "rows", "metric", F.col("drift").alias("drift_baseline"),
-                    distance(F.col("metric"), prev, F.col("shares")).alias("drift_previous"))
+    _, stats, profile = _baseline(spark, base_dir)
+    hist = _stored(histograms(_served(spark, base_dir), stats, ["day"]))
+    shares = bin_shares(hist, ["day"])
+    day_before = shares.withColumn("day", F.date_add("day", 1))
+    previous = distances(day_before, shares, ["day"], stats).select("day", "feature", F.col("drift").alias("drift_previous"))
+    return (drift_from_baseline(hist, profile, ["day"], stats).join(previous, ["day", "feature"])
+            .select("day", "feature", "rows", "metric", F.col("drift").alias("drift_baseline"), "drift_previous"))
+
+
+def judge_days(drift: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Flag the drift of every day and feature with enough rows."""
+    return (drift.join(thresholds, "feature").filter(F.col("rows") >= F.col("min_rows"))
+            .select("day", "feature", "rows", "metric", "drift", F.col("drift_threshold").alias("threshold"),
+                    (F.col("drift") > F.col("drift_threshold")).alias("alert")))
 
 
 def drift_monitor_daily(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
@@ -131,12 +140,9 @@ def drift_monitor_daily(spark: SparkSession, base_dir: str, table: str | None =
 
     The flagged rows replace the content of ``table`` (default: result table ``sampled_drift_alerts``).
     """
-    checkpoint_root(spark)
-    d = _daily_drift(spark, base_dir, sampled=True)
-    t = _thresholds(spark, base_dir)
-    judged = (d.join(t, "feature").filter(F.col("rows") >= F.col("min_rows"))
-              .select("day", "feature", "rows", "metric", "drift", F.col("drift_threshold").alias("threshold"),
-                      (F.col("drift") > F.col("drift_threshold")).alias("alert"))).checkpoint()
+    _, stats, profile = _baseline(spark, base_dir)
+    hist = _stored(histograms(_served(spark, base_dir, sampled=True), stats, ["day"]))
+    judged = judge_days(drift_from_baseline(hist, profile, ["day"], stats), _thresholds(spark, base_dir)).checkpoint()
     replace_result(judged.filter("alert"), table or result_table(spark, "sampled_drift_alerts"))
     return judged
 
@@ -154,10 +160,8 @@ def attribution_skew(spark: SparkSession, base_dir: str, model_version: str = DE
                     F.abs(F.col("serving_share") - F.col("training_share")).alias("skew")))
 
 
-def _daily_attribution(spark: SparkSession, base_dir: str, model_version: str) -> DataFrame:
-    model = load_version(spark, base_dir, model_version)
-    _, stats, _ = _baseline(spark, base_dir)
-    s = attribution_shares(_served(spark, base_dir), model, stats, ["day"])
+def _daily_attribution(s: DataFrame) -> DataFrame:
+    """Add the previous day's share, and the difference, to ``s(day, feature, rows, share)``."""
     return (s.withColumn("previous_share", _previous_day(s, "share"))
             .select("day", "feature", "rows", "share", "previous_share",
                     F.abs(F.col("share") - F.col("previous_share")).alias("drift")))
@@ -165,7 +169,9 @@ def _daily_attribution(spark: SparkSession, base_dir: str, model_version: str) -
 
 def attribution_drift_daily(spark: SparkSession, base_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
     """Each feature's attribution share per UTC day against the previous day."""
-    return _daily_attribution(spark, base_dir, model_version)
+    model = load_version(spark, base_dir, model_version)
+    _, stats, _ = _baseline(spark, base_dir)
+    return _daily_attribution(attribution_shares(_served(spark, base_dir), model, stats, ["day"]))
 
 
 def drift_alerts(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
@@ -174,9 +180,11 @@ def drift_alerts(spark: SparkSession, base_dir: str, table: str | None = None) -
     They replace the content of ``table`` (default: result table ``drift_alerts``).
     """
     t = _thresholds(spark, base_dir)
-    drift = _daily_drift(spark, base_dir).select("day", "feature", "rows", F.lit("drift").alias("kind"),
-                                                 F.col("drift").alias("value"))
-    attr = _daily_attribution(spark, base_dir, DEFAULT_VERSION).select(
+    _, stats, profile = _baseline(spark, base_dir)
+    hist = _stored(histograms(_served(spark, base_dir), stats, ["day"], load_version(spark, base_dir, DEFAULT_VERSION)))
+    drift = drift_from_baseline(hist, profile, ["day"], stats).select(
+        "day", "feature", "rows", F.lit("drift").alias("kind"), F.col("drift").alias("value"))
+    attr = _daily_attribution(histogram_attributions(hist, ["day"])).select(
         "day", "feature", "rows", F.lit("attribution").alias("kind"), F.col("drift").alias("value"))
     both = drift.unionByName(attr).join(t, "feature")
     threshold = F.when(F.col("kind") == "drift", F.col("drift_threshold")).otherwise(F.col("attribution_threshold"))
@@ -255,11 +263,11 @@ def hosted_drift_parity(spark: SparkSession, base_dir: str, model_version: str =
     """
     model = load_version(spark, base_dir, model_version)
     feats, stats, profile = _baseline(spark, base_dir)
-    served = _served(spark, base_dir, sampled=True)
-    d = drift_against_baseline(share_maps(histograms(served, stats, []), []), baseline_maps(profile))
+    hist = _stored(histograms(_served(spark, base_dir, sampled=True), stats, [], model))
+    d = drift_from_baseline(hist, profile, [], stats)
     train = attribution_shares(usable_rows(feats, CHURN), model, stats, []).select(
         "feature", F.col("share").alias("training_share"))
-    serve = attribution_shares(served, model, stats, []).select("feature", F.col("share").alias("serving_share"))
+    serve = histogram_attributions(hist, []).select("feature", F.col("share").alias("serving_share"))
     t = _thresholds(spark, base_dir)
     skew = F.abs(F.col("serving_share") - F.col("training_share"))
     return (d.select("feature", "metric", F.col("rows").alias("sampled_rows"), "drift")

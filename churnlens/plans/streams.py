@@ -13,22 +13,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlens.operators.monitoring import (
-    baseline_maps,
-    baseline_profile,
-    baseline_stats,
-    drift_against_baseline,
-    share_maps,
-)
+from churnlens.operators.monitoring import baseline_profile, baseline_stats, drift_from_baseline
 from churnlens.operators.responses import in_sample
-from churnlens.plans.monitoring import _thresholds
+from churnlens.plans.monitoring import _thresholds, judge_days
 from churnlens.plans.serving import load_version
 from churnlens.session import scratch_path
 from churnlens.sources.tables import read_table
 from churnlens.spec import CHURN
 from churnlens.streaming import jobs
 from churnlens.streaming.replay import read_slices, stage_slices
-from churnlens.streaming.sinks import read_sink, write_batch
+from churnlens.streaming.sinks import read_sink
 
 DEFAULT_VERSION = "2026-03-01"
 
@@ -115,20 +109,13 @@ def stream_daily_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
     run = scratch_path(spark, "stream_daily_histograms")
     stats = baseline_stats(read_table(spark, base_dir, "subscriber_features"), CHURN)
     stream = _replay(spark, base_dir, "scoring_requests", "ingested_at", run)
-    sink = os.path.join(run, "histograms")
-    _drain(jobs.daily_histograms_job(stream, CHURN, stats, sink, os.path.join(run, "checkpoint")))
-    _count_late_rows(stream, run)
-    return read_sink(spark, sink, "day date, feature string, bin int, rows bigint")
-
-
-def _count_late_rows(stream: DataFrame, run: str) -> None:
-    """Write the per-day late-row side output of a replayed request stream."""
-    _drain(jobs.late_rows_job(stream, "received_at", os.path.join(run, "late_rows"),
-                              os.path.join(run, "late_rows_state"), os.path.join(run, "late_rows_checkpoint")))
+    _drain(jobs.daily_histograms_job(stream, CHURN, stats, run, os.path.join(run, "checkpoint")))
+    return read_sink(spark, os.path.join(run, "days"), "day date, feature string, bin int, rows bigint").select(
+        "day", "feature", "bin", "rows")
 
 
 def late_rows_side_output(spark: SparkSession, run: str) -> DataFrame:
-    """Per-day late rows written by a streaming run in folder ``run``."""
+    """Per day, the requests that a histogram or drift stream in folder ``run`` left out as late."""
     return (read_sink(spark, os.path.join(run, "late_rows"), "day date, late_rows bigint")
             .groupBy("day").agg(F.sum("late_rows").alias("late_rows")))
 
@@ -138,28 +125,17 @@ def drift_monitor_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     run = scratch_path(spark, "drift_monitor_stream")
     feats = read_table(spark, base_dir, "subscriber_features")
     stats = baseline_stats(feats, CHURN)
-    base = baseline_maps(baseline_profile(feats, stats)).cache()
-    thresholds = _thresholds(spark, base_dir).cache()
+    profile = baseline_profile(feats, stats).checkpoint()  # a few rows per feature, read by every batch
+    thresholds = _thresholds(spark, base_dir).checkpoint()
     stream = _replay(spark, base_dir, "scoring_requests", "ingested_at", run)
-    sampled = stream.filter(in_sample(F.col("request_id")))
-    hist = (jobs.served_bins_stream(sampled, CHURN, stats)
-            .groupBy(F.window("received_at", "1 day"), "feature", "bin").agg(F.count("*").alias("rows"))
-            .select(F.to_date(F.col("window.start")).alias("day"), "feature", "bin", "rows"))
-    sink = os.path.join(run, "alerts")
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
-        d = drift_against_baseline(share_maps(batch, ["day"]), base).join(thresholds, "feature")
-        out = (d.filter(F.col("rows") >= F.col("min_rows"))
-               .select("day", "feature", "rows", "metric", "drift", F.col("drift_threshold").alias("threshold"),
-                       (F.col("drift") > F.col("drift_threshold")).alias("alert")))
-        write_batch(out, sink, batch_id)
-
-    query = (hist.writeStream.outputMode("append").foreachBatch(judge)
-             .option("checkpointLocation", os.path.join(run, "checkpoint")).start())
-    _drain(query)
-    _count_late_rows(sampled, run)
-    return read_sink(spark, sink, "day date, feature string, rows bigint, metric string, drift double, "
-                                  "threshold double, alert boolean").select(
+    def judge(days: DataFrame) -> DataFrame:
+        return judge_days(drift_from_baseline(days, profile, ["day"], stats), thresholds)
+
+    _drain(jobs.daily_histograms_job(stream, CHURN, stats, run, os.path.join(run, "checkpoint"),
+                                     only=in_sample(F.col("request_id")), finish=judge))
+    return read_sink(spark, os.path.join(run, "days"), "day date, feature string, rows bigint, metric string, drift double, "
+                                                       "threshold double, alert boolean").select(
         "day", "feature", "rows", "metric", "drift", "threshold", "alert")
 
 

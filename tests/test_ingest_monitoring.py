@@ -7,14 +7,7 @@ import re
 import duckdb
 from pyspark.sql import functions as F
 
-from churnlens.operators.monitoring import (
-    baseline_maps,
-    baseline_profile,
-    baseline_stats,
-    drift_against_baseline,
-    histograms,
-    share_maps,
-)
+from churnlens.operators.monitoring import baseline_profile, baseline_stats, drift_from_baseline, histograms
 from churnlens.plans import ingest, monitoring
 from churnlens.spec import CHURN
 from churnlens.sources.csv_lines import headers
@@ -83,14 +76,12 @@ def test_header_rules_on_made_up_files(spark):
 def test_baseline_against_itself_has_no_drift(spark):
     base = data_dir("sf0.01")
     feats = spark.read.parquet(f"{base}/subscriber_features.parquet")
-    stats = baseline_stats(feats, CHURN)
-    profile = baseline_profile(feats, stats)
-    # Serve the table's own finite rows; binning them as served values must match the baseline.
+    # Baseline and served rows are the same finite rows of the table.
     rows = feats.filter(F.expr(" and ".join(f"isnotnull({n}) and not isnan({n})" for n in CHURN.names)))
-    d = drift_against_baseline(share_maps(histograms(rows, stats, []), []), baseline_maps(profile))
-    if feats.count() == rows.count():
-        assert all(abs(r.drift) < 1e-12 for r in d.collect())
-    assert all(0 <= r.drift <= 1 for r in d.collect())
+    stats = baseline_stats(rows, CHURN)
+    found = drift_from_baseline(histograms(rows, stats, []), baseline_profile(rows, stats), [], stats).collect()
+    assert len(found) == len(CHURN.names)
+    assert all(abs(r.drift) < 1e-12 for r in found)
 
 
 def test_windowed_drift_flags_planted_shift(spark):

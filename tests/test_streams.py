@@ -5,6 +5,8 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from churnlens.operators.monitoring import baseline_stats, histograms
+from churnlens.operators.requests import dedupe_requests
 from churnlens.plans import monitoring, serving, streams
 from churnlens.plans.serving import load_version
 from churnlens.spec import CHURN
@@ -53,16 +55,56 @@ def test_score_stream_restart_is_exactly_once(spark, tmp_path):
     assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
 
 
-def test_daily_histograms_stream_matches_batch_on_closed_days(spark):
+def test_daily_histograms_stream_equals_batch_on_closed_days(spark):
     base = data_dir("sf0.001")
     s = streams.stream_daily_histograms(spark, base)
     b = monitoring.daily_served_histograms(spark, base)
     last = b.agg(F.max("day")).first()[0]
-    assert s.filter(F.col("day") == last).count() == 0
-    # Rows can only fall short of the batch counts through dropped late rows.
-    j = b.filter(F.col("day") < last).join(s.withColumnRenamed("rows", "srows"), ["day", "feature", "bin"], "left")
-    assert j.filter(F.coalesce("srows", F.lit(0)) > F.col("rows")).count() == 0
-    assert j.filter(F.col("srows") == F.col("rows")).count() > 0.9 * j.count()
+    closed = b.filter(F.col("day") < last)  # eight wide batches: no day closes before its last request arrives
+    assert s.exceptAll(closed).count() == 0 and closed.exceptAll(s).count() == 0
+
+
+def test_only_requests_behind_a_closed_day_are_left_out_and_counted(spark, tmp_path):
+    base = data_dir("sf0.001")
+    log = spark.read.parquet(f"{base}/scoring_requests.parquet").withColumn("day", F.to_date("received_at"))
+    first, second, third, *_ = [r.day for r in log.select("day").distinct().orderBy("day").collect()]
+    held = F.pmod(F.xxhash64("request_id"), F.lit(3)) == 0
+    on = F.col("day") == F.lit(first)
+    # Batches made up for the test: a third of the first day arrives after the third day has begun.
+    batches = [on & ~held, F.col("day") == F.lit(second), F.col("day") == F.lit(third), on & held, F.col("day") > F.lit(third)]
+    for i, rows in enumerate(batches):
+        log.filter(rows).drop("day").coalesce(1).write.parquet(str(tmp_path / f"landing/slice={i:05d}"))
+    stats = baseline_stats(spark.read.parquet(f"{base}/subscriber_features.parquet"), CHURN)
+    schema = log.drop("day").schema
+    for _ in range(2):  # the second run resumes from the checkpoint and adds nothing
+        q = jobs.daily_histograms_job(read_slices(spark, str(tmp_path / "landing"), schema), CHURN, stats,
+                                      str(tmp_path / "run"), str(tmp_path / "checkpoint"))
+        q.processAllAvailable()
+        q.stop()
+    got = spark.read.parquet(str(tmp_path / "run/days")).select("day", "feature", "bin", "rows")
+    assert got.count() == got.select("day", "feature", "bin").distinct().count()
+    late = {r.day: r.late_rows for r in streams.late_rows_side_output(spark, str(tmp_path / "run")).collect()}
+    assert late[first] == log.filter(on & held).select("request_id").distinct().count() > 0
+    served = serving.parse_log(dedupe_requests(log.drop("day"))).served().withColumn("day", F.to_date("received_at"))
+    want = histograms(served.filter(~(on & held)), stats, ["day"]).filter(F.col("day") <= F.lit(third))
+    got = got.filter(F.col("day") <= F.lit(third))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_drift_stream_equals_batch_on_closed_days(spark, tmp_path):
+    base = str(tmp_path)
+    for table in ("scoring_requests", "subscriber_features", "drift_thresholds"):
+        rows = spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet")
+        if table == "drift_thresholds":  # made up for the test: small days are judged too
+            rows = rows.withColumn("min_rows", F.lit(1))
+        rows.write.parquet(f"{base}/{table}.parquet")
+    s = {(r.day, r.feature): r for r in streams.drift_monitor_stream(spark, base).collect()}
+    b = {(r.day, r.feature): r for r in monitoring.drift_monitor_daily(spark, base).collect()}
+    last = max(day for day, _ in b)
+    assert s.keys() == {k for k in b if k[0] < last} and s
+    for k, r in s.items():
+        assert (r.rows, r.metric, r.alert) == (b[k].rows, b[k].metric, b[k].alert)
+        assert abs(r.drift - b[k].drift) < 1e-9
 
 
 def test_quarantine_matches_batch(spark):
@@ -72,22 +114,7 @@ def test_quarantine_matches_batch(spark):
     assert s.exceptAll(b).count() == 0 and b.exceptAll(s).count() == 0
 
 
-def test_late_row_side_output_within_per_row_bound(spark, tmp_path):
-    base = data_dir("sf0.01")
-    log = spark.read.parquet(f"{base}/scoring_requests.parquet")
-    staged = stage_slices(log, "ingested_at", str(tmp_path / "staged"), slices=8)
-    stream = read_slices(spark, staged, log.schema)
-    streams._count_late_rows(stream, str(tmp_path))
-    side = {r.day: r.late_rows for r in streams.late_rows_side_output(spark, str(tmp_path)).collect()}
-    bound = {r.day: r.late_rows for r in streams.stream_late_rows(spark, base).collect()}
-    assert sum(side.values()) > 0
-    # Micro-batching can only lower the per-row count.
-    assert all(n <= bound.get(day, 0) for day, n in side.items())
-
-
 def test_request_response_join_rows_are_right(spark):
-    from churnlens.operators.requests import dedupe_requests
-
     base = data_dir("sf0.01")
     s = streams.stream_request_response_join(spark, base)
     req = dedupe_requests(spark.read.parquet(f"{base}/scoring_requests.parquet")).select(
