@@ -2,12 +2,15 @@
 
 A classifier learned from labelled documents gives every document a posterior
 over domains, so a document can count towards several.  Rates r >= 0 are then
-fitted by projected gradient descent on
+fitted by projected gradient descent from one on
 
-    |sum_i r_i * tokens_i * posterior_i - goal|^2  +  pull * sum_i (r_i - 1)^2
+    |sum_i r_i * tokens_i * posterior_i - goal|^2
 
-(scaled).  Every task updates its own documents' rates; an iteration sends the
-driver one total per domain and nothing per document.
+Lengths are measured by the domains' own curvature, and a change of r_i weighs as
+much as the document has tokens.  A step therefore depends on a document's posterior
+only, and a few very long documents don't hold up the others.  Every task updates
+its own documents' rates; an iteration sends the driver one total per domain and
+nothing per document.
 """
 
 from __future__ import annotations
@@ -39,17 +42,17 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, id_col: str, text_co
     return docs.select(*columns).mapInArrow(predict, f"id {id_type}, tokens long, posterior array<double>"), model.classes
 
 
-def _rates(mass: np.ndarray, path: np.ndarray, step: float, pull: float) -> np.ndarray:
-    """Replay the descent for some documents from the gradients sent so far."""
-    rates = np.ones(len(mass))
-    for gradient in path:
-        rates = np.maximum(0.0, rates - step * (mass @ gradient + pull * (rates - 1)))
+def _rates(shares: np.ndarray, path: list[np.ndarray]) -> np.ndarray:
+    """Replay the descent for some documents from the steps taken so far."""
+    rates = np.ones(len(shares))
+    for step in path:
+        rates = np.maximum(0.0, rates - shares @ step)
     return rates
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_col: str = "doc_id",
                  text_col: str = "text", domain_col: str = "lang", rows_per_domain: int = 1500,
-                 iterations: int = 25, pull: float = 0.01, tolerance: float = 1e-4) -> DataFrame:
+                 iterations: int = 200, tolerance: float = 1e-4) -> DataFrame:
     """Give every document a rate so that expected token totals by domain match ``targets``.
 
     ``targets`` are weights by domain, scaled to one over the domains that occur in
@@ -57,47 +60,49 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     domain with a weight, so that documents are repeated rather than lost.
     Returns ``id_col``, ``tokens`` (white-space separated words), ``domain`` (the
     likeliest), ``posterior`` (map) and ``rate``.  Null and empty texts have no
-    tokens and keep rate one.  If no weight is left, all rates are one.
+    tokens and keep rate one.  If no weight is left, all rates are one.  Raises
+    ValueError if a total is still off by more than ``tolerance`` of its goal after
+    ``iterations`` steps, as when no document is mostly of a domain with a weight.
     """
     checkpoint_root(docs.sparkSession)
     posteriors, domains = domain_posteriors(docs, labelled, id_col, text_col, domain_col, rows_per_domain)
     if sum(targets.get(d, 0.0) for d in domains) <= 0:
         return (docs.select(F.col(id_col), F.lit(0).cast("long").alias("tokens"), F.lit(None).cast("string").alias("domain"),
                             F.lit(None).cast("map<string,double>").alias("posterior"), F.lit(1.0).alias("rate")))
-    weights = np.array([targets.get(d, 0.0) for d in domains], float)
+    wanted = [d for d, name in enumerate(domains) if targets.get(name, 0.0) > 0]
+    weights = np.array([targets[domains[d]] for d in wanted], float)
     weights /= weights.sum()
     posteriors = posteriors.checkpoint()
 
-    def totals(*expressions):
-        return np.array(posteriors.agg(*expressions).first(), float)
+    def totals(rows, *expressions):
+        return np.nan_to_num(np.array(rows.agg(*[F.sum(e) for e in expressions]).first(), float))
 
-    mass = [F.col("tokens") * F.col("posterior")[d] for d in range(len(domains))]
-    have = np.nan_to_num(totals(*[F.sum(m) for m in mass]))
-    goal = weights * max((h / w for h, w in zip(have, weights) if w), default=0)
-    scale = np.maximum(goal, have.max() * 1e-6) if have.any() else np.ones(len(domains))
-    # In units of the goal: A has a column per document, and its squares' sum bounds the curvature.
-    gram = np.nan_to_num(totals(*[F.sum(a * b) for a in mass for b in mass])).reshape(len(domains), -1) / np.outer(scale, scale)
-    curvature = max(float(np.linalg.eigvalsh(gram)[-1]), 1e-30)
-    pull *= curvature
-    step = 1 / (curvature + pull)
+    share = [F.col("posterior")[d] for d in wanted]
+    have = totals(posteriors, *[F.col("tokens") * p for p in share])
+    goal = weights * (have / weights).max()
+    curvature = totals(posteriors, *[F.col("tokens") * p * q for p in share for q in share]).reshape(len(wanted), -1)
+    unit = np.sqrt(np.maximum(np.diag(curvature), 1e-300))
+    inverse = np.linalg.pinv(curvature / np.outer(unit, unit), rcond=1e-12, hermitian=True) / np.outer(unit, unit)
 
     def mapped(path, finish):
         def run(batches):
             for batch in batches:
-                shares = np.array(batch["posterior"].to_pylist(), float).reshape(-1, len(domains))
-                own = shares * batch["tokens"].to_numpy()[:, None] / scale
-                yield finish(batch, own, _rates(own, path, step, pull))
+                shares = np.array(batch["posterior"].to_pylist(), float).reshape(-1, len(domains))[:, wanted]
+                tokens = batch["tokens"].to_numpy()
+                yield finish(batch, tokens[:, None] * shares, np.where(tokens > 0, _rates(shares, path), 1.0))
         return run
 
-    path = np.empty((0, len(domains)))
-    for _ in range(iterations):
-        sums = posteriors.select("tokens", "posterior").mapInArrow(
-            mapped(path, lambda _, own, rates: pa.RecordBatch.from_arrays([pa.array([rates @ own], pa.list_(pa.float64()))], ["sums"])), "sums array<double>")
-        now = np.nan_to_num(np.array(sums.agg(*[F.sum(F.col("sums")[d]) for d in range(len(domains))]).first(), float))
-        gradient = now - goal / scale
-        if np.abs(gradient).max() < tolerance:
-            break
-        path = np.vstack([path, gradient])
+    def sums(_, own, rates):
+        return pa.RecordBatch.from_arrays([pa.array([rates @ own], pa.list_(pa.float64()))], ["sums"])
+
+    path, now = [], have
+    while (np.abs(now - goal) > tolerance * goal).any():
+        if len(path) == iterations:
+            reached = {domains[d]: round(float(x), 4) for d, x in zip(wanted, now / now.sum())}
+            raise ValueError(f"no rates found that meet the target weights; shares of tokens reached: {reached}")
+        path = [*path, inverse @ (now - goal)]
+        now = totals(posteriors.select("tokens", "posterior").mapInArrow(mapped(path, sums), "sums array<double>"),
+                     *[F.col("sums")[k] for k in range(len(wanted))])
 
     def finish(batch, own, rates):
         return pa.RecordBatch.from_arrays([batch["id"], batch["tokens"], batch["posterior"], pa.array(rates)], ["id", "tokens", "posterior", "rate"])

@@ -96,6 +96,30 @@ def test_rates_reach_the_target_shares(spark):
     assert {r.lang_pred for r in language_id.identify_languages(docs, docs).filter("doc_id >= 100").collect()} == {"und"}
 
 
+def language_rows(counts, words=50):
+    """Documents (doc_id, text, lang) of invented words; ``counts`` says how many each made-up language has."""
+    draw, syllables = random.Random(4), {"b": ["ba", "bo", "bu"], "k": ["ki", "ke", "ka"], "z": ["zy", "zu", "zo"]}
+    langs = [lang for lang, n in counts.items() for _ in range(n)]
+    return [(i, " ".join(draw.choice(syllables[lang]) for _ in range(words)), lang) for i, lang in enumerate(langs)]
+
+
+def expected_shares(rates):
+    totals = {}
+    for r in rates:
+        for domain, chance in r.posterior.items():
+            totals[domain] = totals.get(domain, 0) + r.tokens * r.rate * chance
+    return {domain: total / sum(totals.values()) for domain, total in totals.items()}
+
+
+def test_rates_reach_the_target_shares_beside_a_very_long_document(spark):
+    rows = [*language_rows({"b": 60, "k": 60}), (500, "ba bo bu " * 70_000, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    rates = mixing.mixing_rates(docs, docs, {"b": 0.6, "k": 0.4}).collect()
+    assert expected_shares(rates) == pytest.approx({"b": 0.6, "k": 0.4}, abs=1e-3)
+    with pytest.raises(ValueError, match="target weights"):
+        mixing.mixing_rates(docs, docs, {"b": 0.6, "k": 0.4}, iterations=0)
+
+
 def test_misspelled_stems():
     lexicon = toxicity.FuzzyLexicon({"blarg": 1, "zonk": 0})  # made-up words
     assert [lexicon.edits(w) for w in ("blarg", "blargish", "blrag", "bllarg", "blrg", "xlarg", "zonk", "zonc", "bl", "")] == [0, 0, 2, 1, 1, 1, 0, 2, 2, 2]
