@@ -14,8 +14,9 @@ a pool's last sequences can be left with padding.
 from __future__ import annotations
 
 import base64
+import re
 from collections import defaultdict, deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ from churnlens.llm.text_arrays import slices
 # How the byte-level BPE vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 POOL_TOKENS = 1 << 21
+# The pattern's look-ahead fails on runs of white space from some 600,000 characters on; runs this long are cut out first.
+LONG_RUN = 100_000
+_WHITE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 def closest_fill(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -78,6 +82,24 @@ def fill_sequences(pool: dict[int, deque], capacity: int, keep_partial: bool = F
                 del counts[n]
 
 
+def text_encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """A function from a text to its token ids in the byte-level BPE vocabulary ``ranks``."""
+    special = {"<|endoftext|>": len(ranks)}
+    plain = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    white = tiktoken.Encoding("white space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        ids, done = [], 0
+        for run in _WHITE.finditer(text) if len(text) >= LONG_RUN else ():
+            if run.end() - run.start() >= LONG_RUN:
+                end = run.end() - (run.end() < len(text))  # the last character before a word is split off the run
+                ids += plain.encode(text[done:run.start()], allowed_special="all") + white.encode_ordinary(text[run.start():end])
+                done = end
+        return ids + plain.encode(text[done:], allowed_special="all")
+
+    return encode
+
+
 def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
                    capacity: int = 2048, end_id: int = 1, pool_tokens: int = POOL_TOKENS) -> DataFrame:
     """Tokenise documents and place every token in one sequence of at most ``capacity`` tokens.
@@ -97,7 +119,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
     def pack(batches):
         with open(SparkFiles.get(file_name), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        encode = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)}).encode
+        encode = text_encoder(ranks)
         sequence = TaskContext.get().partitionId() << 33
         pool, held = defaultdict(deque), 0
 
@@ -126,7 +148,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
 
         for part in slices(batches, "text"):
             for row, text in enumerate(part["text"].to_pylist()):
-                tokens = np.array([*encode(text or "", allowed_special="all"), end_id], np.int32)
+                tokens = np.array([*encode(text or ""), end_id], np.int32)
                 for start in range(0, len(tokens), capacity):
                     piece = tokens[start:start + capacity]
                     pool[len(piece)].append((part["id"].slice(row, 1), start, piece, len(tokens)))

@@ -46,6 +46,15 @@ def test_packed_tokens_rebuild_every_document(documents):
     assert pack_documents(documents([]), vocabulary_path()).collect() == []
 
 
+def test_very_long_white_space_is_packed(documents):
+    rows = [(1, "a b" + " " * 2_000_000 + "c"), (2, "d" + "\n" * 150_000), (3, " \t" * 60_000 + "\u3000" * 120_000 + ".")]
+    whole = {}
+    for p in sorted(pack_documents(documents(rows), vocabulary_path()).collect(), key=lambda p: p.start):
+        whole.setdefault(p.doc_id, []).extend(p.tokens)
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert all(whole[i] == plain.encode(t, add_special_tokens=False).ids + [1] for i, t in rows) and len(whole) == 3
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 1000])
 def test_permutation_is_one_to_one_and_reversible(size):
     order = Permutation(size, seed=9)
