@@ -2,10 +2,11 @@
 
 A classifier learned from labelled documents gives every document a posterior
 over domains, so a document can count towards several.  Rates r >= 0 are then
-fitted by projected gradient descent from one on
+fitted by projected gradient descent on
 
     |sum_i r_i * tokens_i * posterior_i - goal|^2
 
+over the domains with a weight, from the part of each document that belongs to them.
 Lengths are measured by the domains' own curvature, and a change of r_i weighs as
 much as the document has tokens.  A step therefore depends on a document's posterior
 only, and a few very long documents don't hold up the others.  Every task updates
@@ -43,8 +44,8 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, id_col: str, text_co
 
 
 def _rates(shares: np.ndarray, path: list[np.ndarray]) -> np.ndarray:
-    """Replay the descent for some documents from the steps taken so far."""
-    rates = np.ones(len(shares))
+    """Replay the descent for some documents from the steps taken so far; ``shares`` are of domains with a weight."""
+    rates = shares.sum(axis=1)
     for step in path:
         rates = np.maximum(0.0, rates - shares @ step)
     return rates
@@ -95,7 +96,8 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     def sums(_, own, rates):
         return pa.RecordBatch.from_arrays([pa.array([rates @ own], pa.list_(pa.float64()))], ["sums"])
 
-    path, now = [], have
+    start = [F.when(F.col("tokens") > 0, F.col("tokens") * p * sum(share)) for p in share]
+    path, now = [], totals(posteriors, *start)
     while (np.abs(now - goal) > tolerance * goal).any():
         if len(path) == iterations:
             reached = {domains[d]: round(float(x), 4) for d, x in zip(wanted, now / now.sum())}

@@ -129,6 +129,14 @@ def test_rates_reach_the_target_shares_beside_a_very_long_document(spark):
         mixing.mixing_rates(docs, docs, {"b": 0.6, "k": 0.4}, iterations=0)
 
 
+def test_a_language_without_a_weight_leaves_the_others_mixed(spark):
+    docs = spark.createDataFrame(language_rows({"b": 90, "k": 40, "z": 8}), "doc_id long, text string, lang string")
+    rates = mixing.mixing_rates(docs, docs, {"b": 0.5, "k": 0.5}).collect()
+    shares = expected_shares(rates)
+    assert shares["b"] == pytest.approx(shares["k"], rel=1e-3) and shares["z"] < 0.02
+    assert max(r.rate for r in rates if r.domain == "z") < 0.2 and min(r.rate for r in rates if r.domain != "z") > 0.9
+
+
 def test_misspelled_stems():
     lexicon = toxicity.FuzzyLexicon({"blarg": 1, "zonk": 0})  # made-up words
     assert [lexicon.edits(w) for w in ("blarg", "blargish", "blrag", "bllarg", "blrg", "xlarg", "zonk", "zonc", "bl", "")] == [0, 0, 2, 1, 1, 1, 0, 2, 2, 2]
