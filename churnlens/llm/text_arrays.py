@@ -92,7 +92,8 @@ def shingle_sets(texts: pa.Array, k: int) -> list[np.ndarray]:
     A text with fewer words has one shingle, all its words; one without words has none.
     """
     words, first = word_hashes(texts)
-    runs = sum((words[j:len(words) - k + 1 + j] * _PLACES[j] for j in range(k)), np.zeros(max(0, len(words) - k + 1), U64))
+    count = max(0, len(words) - k + 1)
+    runs = sum((words[j:j + count] * _PLACES[j] for j in range(k)), np.zeros(count, U64))
     runs = mix(runs)
     sets = []
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):

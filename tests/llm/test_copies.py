@@ -3,12 +3,14 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
 from churnlens.llm.components import connected_components
 from churnlens.llm.exact_dedup import CuckooIndex, build_index, find_copies, text_digests, update_index
 from churnlens.llm.jaccard_join import similar_documents
 from churnlens.llm.line_dedup import drop_boilerplate
+from churnlens.llm.text_arrays import shingle_sets
 
 
 def brute_force(rows, words, percent):
@@ -42,6 +44,12 @@ def test_similar_documents_match_brute_force(spark, documents, block):
     assert got == brute_force(rows, 3, 90)
 
 
+@pytest.mark.parametrize("words", range(7))
+def test_shingles_of_a_single_short_text(words):
+    found, = shingle_sets(pa.array([" ".join("abcdefg"[:words])]), 5)
+    assert len(found) == (max(words - 4, 1) if words else 0)
+
+
 def test_similar_documents_of_an_empty_table(documents):
     assert similar_documents(documents([])).collect() == []
 
