@@ -164,3 +164,20 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     found = digests.join(index, "digest")
     return found.select(F.col("id").alias(id_col), F.col("keep").alias("keep_id"), F.col("copies").alias("group_size"),
                         F.col("id").eqNullSafe(F.col("keep")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def keep_one_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without copies: one row of each text, with the largest id it has.
+
+    Ids may be null, repeated or shared by different texts.
+    """
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    marked = docs.withColumn("_sha256", F.sha2(text.cast("binary"), 256))
+    copies = (find_copies(docs, id_col, text_col).filter("group_size > 1")
+              .groupBy(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_text"), "kept").agg(F.count("*").alias("rows")).checkpoint())
+    same = (F.col("_sha256") == F.col("_text")) & F.col(id_col).eqNullSafe(F.col("_id"))
+    out = marked.join(copies.filter("NOT kept OR rows > 1"), same, "left_anti")
+    repeated = copies.filter("kept AND rows > 1")
+    if not repeated.isEmpty():
+        out = out.unionByName(marked.join(repeated, same, "left_semi").dropDuplicates(["_sha256"]))
+    return out.select(*docs.columns)

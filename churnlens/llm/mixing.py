@@ -116,9 +116,12 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
 
 
 def apply_rates(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Repeat every document as its rate says: the whole part always, the rest by a fixed draw from its id."""
+    """Repeat every document as its rate says: the whole part always, the rest by a fixed draw from its id.
+
+    Rows that share an id share its largest rate; ``with_row_key`` gives different texts ids of their own.
+    """
     draw = F.pmod(F.xxhash64(id_col, F.lit("draw")), F.lit(1 << 20)) / (1 << 20)
     copies = F.floor(F.col("_rate") + draw).cast("int")
-    rates = rates.select(id_col, F.col("rate").alias("_rate"))
-    return (docs.join(rates, id_col).withColumn("_copy", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies)).otherwise(F.array().cast("array<int>"))))
+    rates = rates.groupBy(F.col(id_col).alias("_id")).agg(F.max("rate").alias("_rate"))
+    return (docs.join(rates, F.col(id_col).eqNullSafe(F.col("_id"))).withColumn("_copy", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies)).otherwise(F.array().cast("array<int>"))))
             .select(*docs.columns))

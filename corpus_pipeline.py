@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm import exact_dedup, jaccard_join, mixing, packing, quality
 from churnlens.llm.queries import LANGUAGE_WEIGHTS, vocabulary_path
+from churnlens.llm.row_keys import with_row_key
 from churnlens.session import scratch_path
 from churnlens.sources.tables import read_table
 
@@ -23,19 +24,22 @@ def drop_bad_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each text, the one with the largest id."""
-    gone = exact_dedup.find_copies(docs).filter("NOT kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return exact_dedup.keep_one_copy(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group linked by similar five-word shingles, the one with the smallest id."""
-    gone = jaccard_join.similar_documents(docs, words=5, percent=80).filter("doc_id != component_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_key(docs)
+    groups = jaccard_join.similar_documents(keyed, "_row", words=5, percent=80).join(keyed.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))  # any id comes before a missing one
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat documents so that languages reach their target shares of tokens."""
-    return mixing.apply_rates(docs, mixing.mixing_rates(docs, docs, LANGUAGE_WEIGHTS))
+    keyed = with_row_key(docs)
+    return mixing.apply_rates(keyed, mixing.mixing_rates(keyed, keyed, LANGUAGE_WEIGHTS, "_row"), "_row").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -158,6 +158,20 @@ def test_classifiers_on_documents_they_have_not_seen(spark):
     assert (found.lang == found.lang_pred).mean() > 0.95
 
 
+def test_stages_keep_documents_with_missing_or_shared_ids(spark, documents):
+    draw = random.Random(8)
+    a, b, c, d, e = (" ".join(f"w{draw.randrange(1000)}" for _ in range(40)) for _ in range(5))
+    rows = [(1, a), (2, a), (1, b), (None, c), (None, d), (None, d), *[(7, e)] * 5, (3, c + " more"), (None, None), (None, "")]
+    once = corpus_pipeline.drop_exact_copies(spark, documents(rows), "")
+    found = sorted(((r.doc_id or 0, r.text or "") for r in once.collect()))
+    assert found == sorted([(2, a), (1, b), (0, c), (0, d), (7, e), (3, c + " more"), (0, "")])
+    apart = corpus_pipeline.drop_near_copies(spark, once, "")
+    found = sorted(((r.doc_id or 0, r.text or "") for r in apart.collect()))
+    assert found == sorted([(2, a), (1, b), (0, d), (7, e), (3, c + " more"), (0, "")])
+    mixed = corpus_pipeline.mix_languages(spark, apart, "")  # one language: every rate is one
+    assert sorted(((r.doc_id or 0, r.text or "") for r in mixed.collect())) == found
+
+
 def test_stages_take_an_empty_table(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     empty = stored(spark, "documents").limit(0)
