@@ -13,10 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import exact_dedup, jaccard_join, language_id, line_dedup, mixing, packing, quality, sharding, toxicity, vector_search
+from churnlens.llm import exact_dedup, jaccard_join, language_id, lexical_search, line_dedup, mixing, packing, quality, sharding, token_files, toxicity, vector_search
+from churnlens.session import scratch_path
 from churnlens.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+WORD_VOCABULARY = "word_bpe_49k.json"
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 SHARDS = 24
 
@@ -26,8 +28,8 @@ def fold(folds: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
 
 
-def vocabulary_path(tokenizer_dir: str | None = None) -> str:
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(tokenizer_dir: str | None = None, name: str = VOCABULARY) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,3 +100,21 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document, which copy of its text stays."""
     return exact_dedup.find_copies(read_table(spark, base_dir, "documents"))
+
+
+def documents_for_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical_search.rank_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def stored_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document lies in the token files written for it, with a checksum of the ids read back."""
+    def checksums(batches):
+        for batch in batches:
+            tokens = [memoryview(t) for t in batch["tokens"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["start"], pa.array([len(t) // 4 for t in tokens], pa.int64()),
+                                              pa.array(map(zlib.crc32, tokens), pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    folder = scratch_path(spark, "tokens")
+    token_files.write_token_files(read_table(spark, base_dir, "documents"), folder, vocabulary_path(name=WORD_VOCABULARY))
+    return token_files.read_token_files(spark, folder).mapInArrow(checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")

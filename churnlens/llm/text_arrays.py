@@ -42,6 +42,16 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = BLOC
             yield batch.slice(a, b - a)
 
 
+def cut_at_blanks(text: bytes, size: int = BLOCK) -> Iterator[bytes]:
+    """Parts of a text of about ``size`` bytes, cut at blanks; a part without any is as long as it takes."""
+    start = 0
+    while start < len(text):
+        end = text.find(b" ", start + size)
+        end = len(text) if end < 0 else end
+        yield text[start:end]
+        start = end
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and where each text starts; null counts as empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
