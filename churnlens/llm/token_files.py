@@ -123,59 +123,52 @@ class TokenFile:
 class WordEncoder:
     """Token ids of UTF-8 texts, as bytes, for BPE vocabularies whose words end in ``</w>``.
 
-    No token of such a vocabulary spans white space, so every word is encoded once and
-    then remembered.  New words in plain Latin letters are first cut like the tokenizer
-    cuts them, and encoded together; the word ends tell their ids apart.
+    No token of such a vocabulary spans white space or two pieces of a word, so every
+    piece is encoded once and then remembered.  Texts in plain Latin letters are cut
+    as the tokenizer cuts them; words with other characters are left to it whole.  New
+    pieces are encoded together, and the word ends tell their ids apart.
     """
 
     _BLANKS = bytes(32 if c in b"\t\n\r" else c for c in range(256))
-    _LATIN = re.compile("[\0-~À-ÖØ-öø-ÿ]*")
-    _CUT = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+    _LATIN = re.compile("[ -~À-ÖØ-öø-ÿ]*")
+    _CUT = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ ]+")
 
-    def __init__(self, tokenizer: Tokenizer, memory: int = 1 << 19):
+    def __init__(self, tokenizer: Tokenizer, memory: int = 1 << 20):
         self.tokenizer, self.memory = tokenizer, memory
         vocabulary = tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.words: dict[bytes, bytes] = {b"": b""}
-        self.pieces: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
+
+    def _pieces(self, text: str) -> list[str]:
+        if "<|" not in text and self._LATIN.fullmatch(text):  # that begins the name of a special token
+            return self._CUT.findall(text.lower())
+        words = text.split(" ")
+        return [text] if len(words) == 1 else [piece for word in words if word for piece in self._pieces(word)]
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def _learn(self, words: set[bytes]) -> None:
-        if len(self.pieces) > self.memory:
-            self.pieces.clear()
-        cut = {}
-        for word in words:
-            text = word.decode()
-            if "<|" in text or not self._LATIN.fullmatch(text):  # marks of special tokens, other scripts
-                self.words[word] = self._ids(text).tobytes()
+    def _learn(self, pieces: list[str]) -> None:
+        for first in range(0, len(pieces), 1000):
+            together = pieces[first:first + 1000]
+            ids = self._ids(" ".join(together))
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            if len(ends) == len(together):
+                found = [ids[a:b].tobytes() for a, b in zip([0, *ends.tolist()], ends.tolist())]
             else:
-                cut[word] = self._CUT.findall(text.lower())
-        new = list({piece for pieces in cut.values() for piece in pieces if piece not in self.pieces})
-        ids = self._ids(" ".join(new))
-        ends = np.flatnonzero(self.ends[ids]) + 1
-        if len(ends) == len(new):
-            found = [ids[a:b].tobytes() for a, b in zip([0, *ends.tolist()], ends.tolist())]
-        else:
-            found = [self._ids(piece).tobytes() for piece in new]
-        self.pieces.update(zip(new, found))
-        for word, pieces in cut.items():
-            self.words[word] = b"".join(map(self.pieces.__getitem__, pieces))
+                found = [self._ids(piece).tobytes() for piece in together]
+            self.known.update(zip(together, found))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        if len(self.words) > self.memory:
-            self.words = {b"": b""}
-        out = []
-        for text in texts:
-            parts = []
-            for part in cut_at_blanks(text.translate(self._BLANKS)):
-                words = part.split(b" ")
-                self._learn(set(words) - self.words.keys())
-                parts.append(b"".join(map(self.words.__getitem__, words)))
-            out.append(b"".join(parts))
-        return out
+        if len(self.known) > self.memory:
+            self.known.clear()
+        cut = [[piece for part in cut_at_blanks(text.translate(self._BLANKS)) for piece in self._pieces(part.decode())] for text in texts]
+        new = {piece for pieces in cut for piece in pieces if piece not in self.known}
+        plain = [piece for piece in new if self._LATIN.fullmatch(piece)]
+        self._learn(plain)
+        self.known.update((piece, self._ids(piece).tobytes()) for piece in new.difference(plain))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
 
 @lru_cache(maxsize=1)
