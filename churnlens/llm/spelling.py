@@ -5,7 +5,7 @@ uses each group.  One inserted, deleted or replaced letter adds at most one to o
 count and takes at most one from another.  Words are arranged in a trie by
 successive counts; a depth-first search carries all asking words along and drops
 those that have spent more than a surplus and a deficit of one.  What arrives at a
-leaf is compared letter by letter.
+leaf is compared letter by letter, if it shares a half of the word that asks.
 
 The first counts of the vector say in which branch of the trie a word belongs.
 Branches lie on different tasks, and a word asks in the few branches within its
@@ -58,10 +58,21 @@ def count_words(docs: DataFrame, text_col: str = "text", least_letters: int = 7,
     return found.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count)
 
 
-def letter_counts(word: Column) -> Column:
-    """How many letters of each level a word has; the last count is of all other letters."""
-    found = [F.length(word) - F.length(F.translate(word, letters, "")) for letters in LEVELS]
-    return F.array(*found, F.length(F.translate(word, "".join(LEVELS), "")))
+_LEVEL = np.full(1 << 8, len(LEVELS))
+for _level, _letters in enumerate(LEVELS):
+    _LEVEL[list(_letters.encode())] = _level
+
+
+def letter_counts(words: list[str]) -> np.ndarray:
+    """How many letters of each level every word has; the last column is of all other letters."""
+    codes = np.minimum(np.frombuffer("".join(words).encode("utf-32-le"), "<u4"), 255)
+    row = np.repeat(np.arange(len(words)), [len(w) for w in words])
+    width = len(LEVELS) + 1
+    return np.bincount(row * width + _LEVEL[codes], minlength=len(words) * width).reshape(-1, width).astype(np.int32)
+
+
+def letter_count(word: Column, level: int) -> Column:
+    return F.length(word) - F.length(F.translate(word, LEVELS[level], ""))
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -72,6 +83,12 @@ def one_edit_apart(a: str, b: str) -> bool:
     return len(b) - len(a) < 2 and a[at + (len(a) == len(b)):] == b[at + 1:]
 
 
+def halves(words: list[str]) -> np.ndarray:
+    """Hashes of the first and the last half of every word, then those of the same halves if it had a letter less."""
+    cuts = [(w, len(w) // 2, (len(w) - 1) // 2) for w in words]
+    return np.array([(hash(w[:a]), hash(w[len(w) - a:]), hash(w[:b]), hash(w[len(w) - b:])) for w, a, b in cuts]).reshape(-1, 4)
+
+
 class CountTrie:
     """A trie over count vectors, kept as their sorted table: a node is a range of rows with a common beginning."""
 
@@ -107,45 +124,61 @@ class CountTrie:
         return np.concatenate(left), np.concatenate(right)
 
 
-def near_words(words: DataFrame, block: int = 20_000) -> DataFrame:
+def close_pairs(asking: list[tuple[str, int]], held: list[tuple[str, int]], trie: CountTrie, held_halves: np.ndarray) -> list[tuple]:
+    """The pairs of an asking and a held (word, n) that are one edit apart."""
+    words = [w for w, _ in asking]
+    left, right = trie.close(letter_counts(words))
+    sizes, held_sizes = (np.array([len(w) for w, _ in rows]) for rows in (asking, held))
+    grown = held_sizes[right] - sizes[left]
+    own, other = halves(words)[left], held_halves[right]
+    # An edit leaves one half of the shorter word as it was.
+    own = np.where((grown < 0)[:, None], own[:, 2:], own[:, :2])
+    other = np.where((grown > 0)[:, None], other[:, 2:], other[:, :2])
+    likely = np.flatnonzero((own == other).any(axis=1))
+    pairs = ((asking[a], held[b]) for a, b in zip(left[likely].tolist(), right[likely].tolist()))
+    return [(a, b) for a, b in pairs if a[0] != b[0] and one_edit_apart(a[0], b[0])]
+
+
+def near_words(words: DataFrame, block: int = 50_000) -> DataFrame:
     """``(word, near, near_n)``: both directions of every pair in ``words(word, n)`` that is one edit apart.
 
     The depth at which the trie is cut into branches follows from the number of
     words.  A branch of more than ``block`` words is cut into cells, each with a part
     of its words and a part of those that ask.  ``words`` is read several times.
     """
-    words = words.select("word", "n", letter_counts(F.col("word")).alias("counts"))
-    depth = min(max(2, (words.count() // block).bit_length() // 2 + 2), len(LEVELS))
-    branch = F.slice("counts", 1, depth)
+    words = words.select("word", "n")
+    depth = min(max(3, ((words.count() // block).bit_length() + 1) // 2), len(LEVELS))
+    branch = F.array(*[letter_count(F.col("word"), level) for level in range(depth)])
     steps = np.eye(depth, dtype=int)
     # One of two near words asks the other: the one with less of the first letter in which their branches differ.
     moves = [[0] * depth, *steps.tolist(), *[(steps[i] - steps[j]).tolist() for i in range(depth) for j in range(i + 1, depth)]]
-    asked = F.explode(F.array(*[F.zip_with(branch, F.array(*map(F.lit, move)), lambda a, b: a + b) for move in moves]))
+    asked = F.explode(F.transform(F.array(*[F.array(*map(F.lit, move)) for move in moves]), lambda move: F.zip_with("own", move, lambda a, b: a + b)))
     rows = (words.select("*", branch.alias("branch"), F.lit(False).alias("asks"))
-            .unionByName(words.select("*", asked.alias("branch"), F.lit(True).alias("asks")).filter(F.array_min("branch") >= 0)))
+            .unionByName(words.withColumn("own", branch).select("word", "n", asked.alias("branch"), F.lit(True).alias("asks")).filter(F.array_min("branch") >= 0)))
     crowded = words.groupBy(branch.alias("branch")).agg(F.ceil(F.count("*") / block).alias("cells")).filter("cells > 1")
     own, all_cells = F.pmod(F.xxhash64("word"), F.col("cells")), F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)
-    cells = (rows.join(crowded, "branch", "left").withColumn("cells", F.coalesce("cells", F.lit(1).cast("long")))
+    cells = (rows.join(F.broadcast(crowded), "branch", "left")  # less than one row for every ``block`` words
+             .withColumn("cells", F.coalesce("cells", F.lit(1).cast("long")))
              .withColumn("row", F.explode(F.when(F.col("asks"), all_cells).otherwise(F.array(own))))
              .withColumn("column", F.explode(F.when(F.col("asks"), F.array(own)).otherwise(all_cells)))
-             .select(F.concat_ws(" ", F.col("branch").cast("array<string>"), "row", "column").alias("cell"), "asks", "word", "n", "counts"))
+             .select(F.concat_ws(" ", F.col("branch").cast("array<string>"), "row", "column").alias("cell"), "asks", "word", "n"))
 
     def search(batches):
-        home = held = trie = None
+        home = None
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         for (cell, asks), group in groupby(rows, key=lambda row: row[:2]):
             if not asks:
                 home, held = cell, [row[2:] for row in group]
-                trie = CountTrie(np.array([counts for _, _, counts in held], np.int64))
+                names = [w for w, _ in held]
+                trie, held_halves = CountTrie(letter_counts(names)), halves(names)
                 continue
-            while cell == home and (asking := [row[2:] for row in islice(group, block)]):
-                left, right = trie.close(np.array([counts for _, _, counts in asking], np.int64))
-                pairs = ((asking[a], held[b]) for a, b in zip(left.tolist(), right.tolist()))
-                yield answers([(a, b) for a, b in pairs if a[0] != b[0] and one_edit_apart(a[0], b[0])])
+            while cell == home and (asking := [row[2:] for row in islice(group, 1 << 13)]):
+                yield answers(close_pairs(asking, held, trie, held_halves))
 
     def answers(pairs):
         # Words of one branch ask each other; the smaller one's question counts.
-        once = [(a, b) for a, b in pairs if a[0] < b[0] or a[2][:depth] != b[2][:depth]]
+        branches = [letter_counts([pair[k][0] for pair in pairs])[:, :depth] for k in (0, 1)]
+        once = [(a, b) for (a, b), same in zip(pairs, (branches[0] == branches[1]).all(axis=1).tolist()) if not same or a[0] < b[0]]
         both = [*once, *((b, a) for a, b in once)]
         return pa.RecordBatch.from_arrays([pa.array([a[0] for a, _ in both], pa.string()), pa.array([b[0] for _, b in both], pa.string()),
                                            pa.array([b[1] for _, b in both], pa.int64())], ["word", "near", "near_n"])
