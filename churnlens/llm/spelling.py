@@ -28,7 +28,8 @@ from churnlens.session import checkpoint_root
 
 # Frequent letters have a level of their own; all others share the last one.
 LEVELS = ["e", "a", "i", "n", "r", "t", "s", "o", "l", "u", "dg", "cm", "ph", "bfv"]
-LEAF = 16
+LEAF = 32
+ASKING = 1 << 16  # words that go through the trie together
 _FLUSH = 1 << 18
 
 
@@ -102,11 +103,13 @@ class CountTrie:
 
         def visit(low, high, level, who, surplus, deficit):
             if high - low <= LEAF or level == self.vectors.shape[1]:
-                change = self.vectors[None, low:high, level:] - asking[who][:, None, level:]
-                more = np.maximum(change, 0).sum(axis=2) + surplus[:, None]
-                less = np.maximum(-change, 0).sum(axis=2) + deficit[:, None]
-                left, right = np.nonzero((more < 2) & (less < 2))
-                found.append((who[left], self.order[low + right]))
+                for part in range(0, len(who), 4096):
+                    some = slice(part, part + 4096)
+                    change = self.vectors[None, low:high, level:] - asking[who[some]][:, None, level:]
+                    more = np.maximum(change, 0).sum(axis=2) + surplus[some, None]
+                    less = np.maximum(-change, 0).sum(axis=2) + deficit[some, None]
+                    left, right = np.nonzero((more < 2) & (less < 2))
+                    found.append((who[some][left], self.order[low + right]))
                 return
             counts = self.vectors[low:high, level]
             cuts = [0, *(np.flatnonzero(np.diff(counts)) + 1).tolist(), high - low]
@@ -130,11 +133,10 @@ def close_pairs(asking: list[tuple[str, int]], held: list[tuple[str, int]], trie
     left, right = trie.close(letter_counts(words))
     sizes, held_sizes = (np.array([len(w) for w, _ in rows]) for rows in (asking, held))
     grown = held_sizes[right] - sizes[left]
-    own, other = halves(words)[left], held_halves[right]
     # An edit leaves one half of the shorter word as it was.
-    own = np.where((grown < 0)[:, None], own[:, 2:], own[:, :2])
-    other = np.where((grown > 0)[:, None], other[:, 2:], other[:, :2])
-    likely = np.flatnonzero((own == other).any(axis=1))
+    own, other = 4 * left + 2 * (grown < 0), 4 * right + 2 * (grown > 0)
+    mine, theirs = halves(words).ravel(), held_halves.ravel()
+    likely = np.flatnonzero((mine[own] == theirs[other]) | (mine[own + 1] == theirs[other + 1]))
     pairs = ((asking[a], held[b]) for a, b in zip(left[likely].tolist(), right[likely].tolist()))
     return [(a, b) for a, b in pairs if a[0] != b[0] and one_edit_apart(a[0], b[0])]
 
@@ -172,7 +174,7 @@ def near_words(words: DataFrame, block: int = 50_000) -> DataFrame:
                 names = [w for w, _ in held]
                 trie, held_halves = CountTrie(letter_counts(names)), halves(names)
                 continue
-            while cell == home and (asking := [row[2:] for row in islice(group, 1 << 13)]):
+            while cell == home and (asking := [row[2:] for row in islice(group, ASKING)]):
                 yield answers(close_pairs(asking, held, trie, held_halves))
 
     def answers(pairs):

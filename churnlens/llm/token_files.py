@@ -249,4 +249,5 @@ def read_token_files(spark: SparkSession, folder: str, wanted: list | None = Non
                 rows, size = [], 0
 
     id_type = files.schema["first"].dataType.simpleString()
-    return files.select("file", "start").repartition("file").mapInArrow(read, f"id {id_type}, start long, tokens binary")
+    files = files.select("file", "start")
+    return files.repartitionByRange(max(files.count(), 1), "start").mapInArrow(read, f"id {id_type}, start long, tokens binary")
