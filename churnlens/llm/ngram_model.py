@@ -74,11 +74,9 @@ class NgramClassifier:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         return softmax(self.margins(texts) / self.temperature)
 
-    def train(self, texts: list[str], labels: np.ndarray, epochs: int = 4, alpha: float = 0.5, beta: float = 1.0,
+    def train(self, rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = 4, alpha: float = 0.5, beta: float = 1.0,
               l1: float = 0.02, l2: float = 0.02, seed: int = 0) -> None:
-        """FTRL-proximal updates over four fifths of the rows; the rest fits the temperature."""
-        sample = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-        rows = [(t, self.vector(t, c).astype(np.float32)) for part in slices([sample], "text") for t, c in term_counts(part["text"])]
+        """FTRL-proximal updates over four fifths of the vectors (terms, values); the rest fits the temperature."""
         order = np.random.default_rng(seed).permutation(len(rows))
         held, used = order[:len(rows) // 5], order[len(rows) // 5:]
         z, n = np.zeros((2, (1 << BITS) + 1, len(self.classes)))
@@ -134,9 +132,20 @@ def fit_classifier(labelled: DataFrame, rows_per_class: int = 1500) -> NgramClas
     driver from at most ``rows_per_class`` rows of each label.  Without labelled
     rows the model has no classes.
     """
-    sample = sample_per_class(labelled.filter("text IS NOT NULL"), rows_per_class).select("text", F.col("label").cast("string")).collect()
-    classes = sorted({r.label for r in sample})
-    model = NgramClassifier(classes, inverse_frequencies(labelled))
-    if len(classes) > 1:
-        model.train([r.text for r in sample], np.array([classes.index(r.label) for r in sample]))
+    weights = inverse_frequencies(labelled)
+    shared = labelled.sparkSession.sparkContext.broadcast(NgramClassifier([], weights))
+
+    def vectors(batches):
+        for part in slices(batches, "text"):
+            found = [(t.astype("<u2").tobytes(), shared.value.vector(t, c).astype("<f4").tobytes()) for t, c in term_counts(part["text"])]
+            yield pa.RecordBatch.from_arrays([part["label"], *(pa.array(column, pa.binary()) for column in zip(*found))], ["label", "terms", "values"])
+
+    sample = sample_per_class(labelled.filter("text IS NOT NULL"), rows_per_class).select("text", F.col("label").cast("string"))
+    sample = sample.mapInArrow(vectors, "label string, terms binary, values binary").toArrow()  # texts stay on the tasks
+    shared.destroy()
+    labels = sample["label"].to_pylist()
+    model = NgramClassifier(sorted(set(labels)), weights)
+    if len(model.classes) > 1:
+        rows = [(np.frombuffer(t.as_buffer(), "<u2"), np.frombuffer(v.as_buffer(), "<f4")) for t, v in zip(sample["terms"], sample["values"])]
+        model.train(rows, np.array([model.classes.index(label) for label in labels]))
     return model
