@@ -4,7 +4,7 @@ Minimum bin slack: for every sequence, a bitset subset-sum over the lengths
 still to be placed finds the multiset that fills the window closest to its
 capacity, seeded with the longest piece; walking the bitsets back gives how many
 pieces of each length to take.  Documents longer than a window are cut into full
-windows and a rest; no other document is cut.
+windows and a rest; others are only cut if too many are waiting that fit no window.
 
 Each task packs the documents it reads, in pools of a bounded number of tokens,
 so nothing is shuffled and a repeated task makes the same sequences again.  Only
@@ -64,16 +64,33 @@ def closest_fill(counts: dict[int, int], capacity: int) -> dict[int, int]:
     return dict(taken)
 
 
-def fill_sequences(pool: dict[int, deque], capacity: int, keep_partial: bool = False) -> Iterator[list]:
-    """Take pieces from ``pool`` (pieces by length) until it is empty, one sequence at a time.
+def fill_sequences(pool: dict[int, deque], capacity: int, most: int = 0) -> Iterator[list]:
+    """Take pieces (document, start, tokens, total) from ``pool``, where they lie by length, one sequence at a time.
 
-    With ``keep_partial`` it stops at the first sequence that can't be filled.
+    With ``most`` it stops at the first sequence that can't be filled if that many
+    tokens or fewer are left.  If more are, it fills the sequence with the beginning of
+    another piece, whose rest goes back.
     """
     counts = {n: len(pieces) for n, pieces in pool.items() if pieces}
+    held = sum(n * k for n, k in counts.items())
     while counts:
         take = closest_fill(counts, capacity)
-        if keep_partial and sum(n * k for n, k in take.items()) < capacity:
-            return
+        room = capacity - sum(n * k for n, k in take.items())
+        if room and most:
+            if held <= most:
+                return
+            pieces = [pool[n].popleft() for n, k in take.items() for _ in range(k)]
+            longest = max(n for n in counts if pool[n])
+            doc, start, tokens, total = pool[longest].popleft()
+            pool[longest - room].append((doc, start + room, tokens[room:], total))
+            yield [*pieces, (doc, start, tokens[:room], total)]
+            held -= capacity
+            for n in (*take, longest, longest - room):
+                counts[n] = len(pool[n])
+                if not counts[n]:
+                    del counts[n]
+            continue
+        held -= (capacity - room) * min(counts[n] // k for n, k in take.items())
         for _ in range(min(counts[n] // k for n, k in take.items())):
             yield [pool[n].popleft() for n, k in take.items() for _ in range(k)]
         for n in take:
@@ -154,7 +171,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
                     pool[len(piece)].append((part["id"].slice(row, 1), start, piece, len(tokens)))
                 held += len(tokens)
             if held >= pool_tokens:
-                yield from rows(fill_sequences(pool, capacity, keep_partial=True))
+                yield from rows(fill_sequences(pool, capacity, most=max(pool_tokens // 2, capacity)))
                 held = sum(n * len(pieces) for n, pieces in pool.items())
         yield from rows(fill_sequences(pool, capacity))
 
