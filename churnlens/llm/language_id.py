@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,7 +10,6 @@ from pyspark.sql import functions as F
 from churnlens.llm.ngram_model import fit_classifier
 from churnlens.llm.text_arrays import slices
 
-_LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -33,7 +30,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
     def predict(batches):
         model = shared.value
         for part in slices(batches, "text"):
-            known = np.array([t is not None and bool(_LETTER.search(t)) for t in part["text"].to_pylist()]) & bool(model.classes)
+            known = np.array([t is not None and any(map(str.isalpha, t)) for t in part["text"].to_pylist()]) & bool(model.classes)
             chances = model.probabilities(part["text"]) if model.classes else np.zeros((part.num_rows, 1))
             names = np.array(model.classes or [UNKNOWN], object)[chances.argmax(axis=1)]
             yield pa.RecordBatch.from_arrays([part["id"], pa.array(np.where(known, names, UNKNOWN), pa.string()),
