@@ -26,7 +26,8 @@ from churnlens.llm.ngram_model import sample_per_class
 from churnlens.llm.text_arrays import slices
 
 WORD = re.compile(r"[^\W\d_]+")
-WORD_OR_QUOTE = re.compile(r"[^\W\d_]+|[\"“”„«»]")
+# A quotation ends with the mark that belongs to its first one, in the same paragraph; a lone mark quotes nothing.
+QUOTATION = re.compile('(?<!\\w)"(?=\\w)[^"\n]{1,600}"|„[^„“”\n]{1,600}[“”]|“[^“”\n]{1,600}”|«[^«»\n]{1,600}»|»[^«»\n]{1,600}«')
 WINDOW = 10
 MEMORY = 500_000
 
@@ -122,17 +123,18 @@ def context_counts(text: str, lexicon: FuzzyLexicon) -> list[float]:
     edits = lexicon.edits
     if not any(edits(w) < 2 for w in set(words)):
         return [0.0] * 5
-    exact = fuzzy = quoted = close = place = 0
-    inside, last = False, -WINDOW - 1
-    for token in WORD_OR_QUOTE.findall(text):
-        if not token[0].isalpha():
-            inside = token in "“„«" or token == '"' and not inside
-            continue
-        place += 1
-        found = edits(token)
+    exact = fuzzy = quoted = close = 0
+    last = -WINDOW - 1
+    quotations = (m.span() for m in QUOTATION.finditer(text))
+    none = len(text) + 1, len(text) + 1
+    begin, end = next(quotations, none)
+    for place, word in enumerate(WORD.finditer(text), 1):
+        found = edits(word[0])
         if found < 2:
             exact, fuzzy = exact + (found == 0), fuzzy + (found == 1)
-            quoted += inside
+            while end <= word.start():
+                begin, end = next(quotations, none)
+            quoted += begin < word.start() < end
             close += place - last <= WINDOW
             last = place
     return np.log1p([exact, fuzzy, quoted, close, 100 * (exact + fuzzy) / place]).tolist()
