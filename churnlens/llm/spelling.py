@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from itertools import groupby, islice
 
 import numpy as np
@@ -97,10 +98,8 @@ class CountTrie:
         self.order = np.lexsort(vectors.T[::-1])
         self.vectors = vectors[self.order]
 
-    def close(self, asking: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (asking row, own row) whose vectors differ by one more here and one less there at most."""
-        found = []
-
+    def close(self, asking: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs (asking row, own row) whose vectors differ by one more here and one less there at most, leaf by leaf."""
         def visit(low, high, level, who, surplus, deficit):
             if high - low <= LEAF or level == self.vectors.shape[1]:
                 for part in range(0, len(who), 4096):
@@ -109,7 +108,7 @@ class CountTrie:
                     more = np.maximum(change, 0).sum(axis=2) + surplus[some, None]
                     less = np.maximum(-change, 0).sum(axis=2) + deficit[some, None]
                     left, right = np.nonzero((more < 2) & (less < 2))
-                    found.append((who[some][left], self.order[low + right]))
+                    yield who[some][left], self.order[low + right]
                 return
             counts = self.vectors[low:high, level]
             cuts = [0, *(np.flatnonzero(np.diff(counts)) + 1).tolist(), high - low]
@@ -119,26 +118,38 @@ class CountTrie:
                 more, less = surplus + np.maximum(change, 0), deficit + np.maximum(-change, 0)
                 within = (more < 2) & (less < 2)
                 if within.any():
-                    visit(low + a, low + b, level + 1, who[within], more[within], less[within])
+                    yield from visit(low + a, low + b, level + 1, who[within], more[within], less[within])
 
         nothing = np.zeros(len(asking), np.int64)
-        visit(0, len(self.order), 0, np.arange(len(asking)), nothing, nothing)
-        left, right = zip(*found)
-        return np.concatenate(left), np.concatenate(right)
+        yield from visit(0, len(self.order), 0, np.arange(len(asking)), nothing, nothing)
 
 
 def close_pairs(asking: list[tuple[str, int]], held: list[tuple[str, int]], trie: CountTrie, held_halves: np.ndarray) -> list[tuple]:
     """The pairs of an asking and a held (word, n) that are one edit apart."""
     words = [w for w, _ in asking]
-    left, right = trie.close(letter_counts(words))
     sizes, held_sizes = (np.array([len(w) for w, _ in rows]) for rows in (asking, held))
-    grown = held_sizes[right] - sizes[left]
-    # An edit leaves one half of the shorter word as it was.
-    own, other = 4 * left + 2 * (grown < 0), 4 * right + 2 * (grown > 0)
     mine, theirs = halves(words).ravel(), held_halves.ravel()
-    likely = np.flatnonzero((mine[own] == theirs[other]) | (mine[own + 1] == theirs[other + 1]))
-    pairs = ((asking[a], held[b]) for a, b in zip(left[likely].tolist(), right[likely].tolist()))
-    return [(a, b) for a, b in pairs if a[0] != b[0] and one_edit_apart(a[0], b[0])]
+    found, leaves, waiting = [], [], 0
+
+    def compare():
+        left, right = map(np.concatenate, zip(*leaves))
+        grown = held_sizes[right] - sizes[left]
+        # An edit leaves one half of the shorter word as it was.
+        own, other = 4 * left + 2 * (grown < 0), 4 * right + 2 * (grown > 0)
+        likely = np.flatnonzero((mine[own] == theirs[other]) | (mine[own + 1] == theirs[other + 1]))
+        pairs = ((asking[a], held[b]) for a, b in zip(left[likely].tolist(), right[likely].tolist()))
+        found.extend((a, b) for a, b in pairs if a[0] != b[0] and one_edit_apart(a[0], b[0]))
+        leaves.clear()
+
+    for leaf in trie.close(letter_counts(words)):
+        leaves.append(leaf)
+        waiting += len(leaf[0])
+        if waiting > 1 << 19:  # bounds memory where many words are alike
+            compare()
+            waiting = 0
+    if leaves:
+        compare()
+    return found
 
 
 def near_words(words: DataFrame, block: int = 50_000) -> DataFrame:
