@@ -56,8 +56,10 @@ def parse_requests(requests: DataFrame, spec: FeatureSpec) -> DataFrame:
 
     Columns added: json_ok, is_object, has_instances, instances_type,
     instance_count, media_ok and ``_elements`` (the instances as
-    ``array<variant>``, null unless 'instances' holds an array).
+    ``array<variant>``, null unless 'instances' holds an array).  Of a repeated
+    key, the last value counts.
     """
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     media = F.lower(F.trim(F.split(F.col("content_type"), ";").getItem(0)))
     top = F.col("_top")
     return (requests

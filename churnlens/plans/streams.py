@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.operators.monitoring import baseline_profile, baseline_stats, drift_from_baseline
+from churnlens.operators.requests import REQUEST_COLUMNS
 from churnlens.operators.responses import in_sample
 from churnlens.plans.monitoring import _thresholds, judge_days
 from churnlens.plans.serving import load_version
 from churnlens.session import scratch_path
+from churnlens.sources.model_store import load_model
 from churnlens.sources.tables import read_table
 from churnlens.spec import CHURN
 from churnlens.streaming import jobs
@@ -25,6 +27,8 @@ from churnlens.streaming.replay import read_slices, stage_slices
 from churnlens.streaming.sinks import read_sink
 
 DEFAULT_VERSION = "2026-03-01"
+REQUEST_SCHEMA = ("request_id string, client_id string, received_at timestamp, ingested_at timestamp, content_type string, "
+                  "body string")
 
 
 def _replay(spark: SparkSession, base_dir: str, table: str, order_col: str, run: str) -> DataFrame:
@@ -53,12 +57,50 @@ def score_request_stream(spark: SparkSession, base_dir: str, model_version: str
         "request_id", "http_status", "error_code", "predictions", "response_body")
 
 
+def answer_new_requests(spark: SparkSession, landing: str, model_version: str, weights: DataFrame, responses: str,
+                        checkpoint: str) -> DataFrame:
+    """Answer the requests that came into ``landing`` since the last run with this checkpoint, then stop.
+
+    Responses are appended to the table ``responses``, which outlives the runs.
+    Returns one row: answered, accepted and rejected requests of this run.
+    """
+    model = load_model(weights, model_version, CHURN)
+    stream = spark.readStream.schema(REQUEST_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
+    query = jobs.score_requests_job(stream, model, CHURN, responses, checkpoint, until_caught_up=True)
+    query.awaitTermination()
+    batches = sorted({p["batchId"] for p in query.recentProgress})
+    own = read_sink(spark, responses, "http_status int, batch_id long").filter(F.col("batch_id").isin(batches))
+    return own.agg(F.count("*").alias("answered"), F.count_if(F.col("http_status") == 200).alias("accepted"),
+                   F.count_if(F.col("http_status") != 200).alias("rejected"))
+
+
+def daily_scoring_runs(spark: SparkSession, base_dir: str, model_version: str = DEFAULT_VERSION, responses: str | None = None,
+                       checkpoint: str | None = None) -> DataFrame:
+    """Answer the log as a daily job does: each day's arrivals in a run of their own, and report every run.
+
+    All runs share ``checkpoint`` and the table ``responses`` (default: in the
+    checkpoint folder), so a request whose copies arrive on several days is answered once.
+    """
+    run = scratch_path(spark, "daily_scoring_runs")
+    responses, checkpoint = responses or os.path.join(run, "responses"), checkpoint or os.path.join(run, "checkpoint")
+    log = read_table(spark, base_dir, "scoring_requests").select(*REQUEST_COLUMNS)
+    weights = read_table(spark, base_dir, "model_weights")
+    arrived = F.to_date("ingested_at")
+    days = log.groupBy(arrived.alias("run_day")).agg(F.count("*").alias("rows")).orderBy("run_day").collect()  # a row per day
+    reports = []
+    for day, rows in days:
+        log.filter(arrived == F.lit(day)).write.parquet(os.path.join(run, "landing", f"arrived-{day}"))
+        report = answer_new_requests(spark, os.path.join(run, "landing"), model_version, weights, responses, checkpoint).first()
+        reports.append((day, rows, *report))
+    return spark.createDataFrame(reports, "run_day date, rows long, answered long, accepted long, rejected long")
+
+
 def stream_request_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected requests with their error code and raw body, each once."""
     run = scratch_path(spark, "stream_request_quarantine")
     stream = _replay(spark, base_dir, "scoring_requests", "ingested_at", run)
     sink = os.path.join(run, "quarantine")
-    _drain(jobs.quarantine_job(stream, CHURN, os.path.join(run, "seen"), sink, os.path.join(run, "checkpoint")))
+    _drain(jobs.quarantine_job(stream, CHURN, sink, os.path.join(run, "checkpoint")))
     return read_sink(spark, sink, "request_id string, client_id string, received_at timestamp, http_status int, "
                                   "error_code string, body string").select(
         "request_id", "client_id", "received_at", "http_status", "error_code", "body")

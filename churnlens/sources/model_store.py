@@ -24,7 +24,7 @@ class ModelError(ValueError):
 
 
 def load_model(weights: DataFrame, version: str, spec: FeatureSpec) -> LinearModel:
-    """Load one version; fail if it is missing, incomplete or ambiguous."""
+    """Load one version; fail unless ``registry_check`` calls it complete."""
     d = len(spec.features)
     rows = (weights.filter((F.col("model_version") == version) & F.col("position").between(0, d)).groupBy("position")
             .agg(F.collect_set(F.when(F.col("feature").isin(spec.coefficient_names), F.col("feature")).otherwise("")).alias("names"),
@@ -42,6 +42,8 @@ def load_model(weights: DataFrame, version: str, spec: FeatureSpec) -> LinearMod
     dup = [p for p, r in by_pos.items() if r["nulls"] or r["low"] != r["high"] or not math.isfinite(r["low"])]
     if dup:
         raise ModelError(f"model version {version!r} has conflicting, null or non-finite weights at positions {sorted(dup)}")
+    if registry_check(weights.filter(F.col("model_version") == version), spec).filter("complete").isEmpty():
+        raise ModelError(f"model version {version!r} has further positions or repeated rows")
     ws = [float(by_pos[p]["low"]) for p in range(d + 1)]
     return LinearModel(version=version, weights=tuple(ws[:d]), intercept=ws[d])
 

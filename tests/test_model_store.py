@@ -27,6 +27,14 @@ def test_damaged_versions_are_refused(spark, column, value):
         load_model(damaged, "v", CHURN)
 
 
+def test_versions_with_further_rows_are_refused(spark):
+    rows = model_rows(spark, model("v"), CHURN)
+    for position in (3, 14, -1):  # a repeated row, and positions that no feature has
+        further = rows.filter("position = 3").withColumn("position", F.lit(position))
+        with pytest.raises(ModelError):
+            load_model(rows.unionByName(further), "v", CHURN)
+
+
 def test_padded_header_names_do_not_match(spark):
     names = list(CHURN.required_headers)
     lines = [("good.csv", ",".join(f'"{n}"' for n in names)), ("padded.csv", ",".join([" " + names[0], *names[1:]]))]

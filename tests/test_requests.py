@@ -8,7 +8,7 @@ import unicodedata
 import duckdb
 import pytest
 
-from churnlens.operators.requests import classify, classify_inline, dedupe_requests, parse_requests
+from churnlens.operators.requests import classified_rows, classify, classify_inline, dedupe_requests, parse_requests
 from churnlens.plans import serving
 from churnlens.spec import CHURN
 from tests.conftest import data_dir
@@ -21,13 +21,7 @@ def strict_loads(text):
     def reject(token):
         raise ValueError(token)
 
-    def pairs(items):
-        keys = [k for k, _ in items]
-        if len(keys) != len(set(keys)):
-            raise ValueError("duplicate key")
-        return dict(items)
-
-    return json.loads(text, parse_constant=reject, object_pairs_hook=pairs)
+    return json.loads(text, parse_constant=reject)  # the last value of a repeated key counts
 
 
 def as_number(v):
@@ -196,3 +190,12 @@ def test_parse_request_bodies(spark):
         t = json_type_name(v["instances"]) if has else None
         n = len(v["instances"]) if has and isinstance(v["instances"], list) else None
         assert got[r.request_id] == (ok, is_obj, has, t, n), r.body
+
+
+def test_last_value_of_a_repeated_key_counts(spark):
+    # a request made up for the test
+    features = ", ".join(f'"{name}": 1' for name in CHURN.request_names)
+    body = '{"instances": 5, "instances": [{' + features + ', "Age": 30, "Age": 40}]}'
+    rows = spark.createDataFrame([("r", "application/json", body)], "request_id string, content_type string, body string")
+    found = classified_rows(parse_requests(rows, CHURN), CHURN).first()
+    assert (found.http_status, found.age) == (200, json.loads(body)["instances"][0]["Age"])

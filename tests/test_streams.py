@@ -149,3 +149,24 @@ def test_scoring_writes_each_request_once_when_copies_are_days_apart(spark):
     answered = streams.score_request_stream(spark, data_dir("odd"))
     sent = spark.read.parquet(f"{data_dir('odd')}/scoring_requests.parquet").select("request_id").distinct().count()
     assert answered.count() == answered.select("request_id").distinct().count() == sent
+
+
+def test_daily_runs_answer_each_request_once(spark, tmp_path):
+    base, responses, checkpoint = data_dir("sf0.001"), str(tmp_path / "responses"), str(tmp_path / "checkpoint")
+    log = spark.read.parquet(f"{base}/scoring_requests.parquet").filter("ingested_at < timestamp'2026-03-06'")
+    log.write.parquet(f"{tmp_path}/data/scoring_requests.parquet")
+    weights = spark.read.parquet(f"{base}/model_weights.parquet")
+    weights.write.parquet(f"{tmp_path}/data/model_weights.parquet")
+    runs = streams.daily_scoring_runs(spark, f"{tmp_path}/data", responses=responses, checkpoint=checkpoint).collect()
+    first = log.groupBy("request_id").agg(F.to_date(F.min("ingested_at")).alias("day"))
+    want = {r.day: r["count"] for r in first.groupBy("day").count().collect()}
+    rows = {r.day: r["count"] for r in log.groupBy(F.to_date("ingested_at").alias("day")).count().collect()}
+    assert {r.run_day: r.answered for r in runs} == want and {r.run_day: r.rows for r in runs} == rows and len(runs) > 3
+    assert all(r.answered == r.accepted + r.rejected for r in runs)
+    answers = read_sink(spark, responses, "request_id string").select(*COLS)
+    batch = serving.score_request_log(spark, f"{tmp_path}/data").select(*COLS)
+    assert answers.exceptAll(batch).isEmpty() and batch.exceptAll(answers).isEmpty()
+    # A further run with nothing new adds nothing.
+    log.limit(0).write.parquet(str(tmp_path / "landing"))
+    again = streams.answer_new_requests(spark, str(tmp_path / "landing"), "2026-03-01", weights, responses, checkpoint).first()
+    assert tuple(again) == (0, 0, 0) and read_sink(spark, responses, "request_id string").count() == batch.count()
