@@ -14,7 +14,9 @@ from churnlens.functions.numbers import is_finite
 from churnlens.operators.feature_table import usable_rows
 from churnlens.operators.ranking import running_totals
 from churnlens.operators.scoring import LinearModel, predict_probability
-from churnlens.sources.model_store import complete_versions, load_model, registry_check
+from churnlens.plans.service_levels import served_pairs
+from churnlens.plans.serving import classify_requests
+from churnlens.sources.model_store import complete_versions, load_model, registry_check, weight_arrays
 from churnlens.sources.tables import read_table
 from churnlens.spec import CHURN
 
@@ -58,6 +60,29 @@ def model_registry_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry_check(_weights(spark, base_dir), CHURN)
 
 
+def deployed_model_audit(spark: SparkSession, base_dir: str, tolerance: float = 1e-6) -> DataFrame:
+    """Which stored version answers requests: each day's served probabilities against those of every complete version.
+
+    Versions are rows, not columns, so the plan is the same for any number of them.
+    ``closest`` marks the versions with the day's smallest mean difference.
+    """
+    accepted = classify_requests(spark, base_dir).filter("http_status = 200").select("request_id")
+    served = served_pairs(spark, base_dir).filter(F.col("probability_churn").between(0, 1)).join(accepted, "request_id", "left_semi")
+    inputs = F.array(*[F.col(name) for name in CHURN.names], F.lit(1.0))
+    versions = weight_arrays(read_table(spark, base_dir, "model_weights"), CHURN)
+    every = versions.agg(F.collect_list(F.struct("model_version", "weights")).alias("versions")).withColumn("all", F.lit(True))
+    scored = (served.select(F.to_date("received_at").alias("day"), "probability_churn", inputs.alias("inputs"), F.lit(True).alias("all"))
+              .join(F.broadcast(every), "all")  # one row with 14 numbers a version
+              .select("day", "probability_churn", "inputs", F.inline("versions")))
+    margin = F.aggregate(F.zip_with("inputs", "weights", lambda x, w: x * w), F.lit(0.0), lambda total, part: total + part)
+    difference = F.abs(F.col("probability_churn") - predict_probability(margin))
+    daily = (scored.select("day", "model_version", difference.alias("difference")).groupBy("day", "model_version")
+             .agg(F.count("*").alias("instances"), F.count_if(F.col("difference") <= tolerance).alias("matching"),
+                  F.avg("difference").alias("mean_difference")))
+    least = F.min("mean_difference").over(Window.partitionBy("day"))  # one row per version
+    return daily.withColumn("closest", F.col("mean_difference") <= least + 1e-9)
+
+
 def model_weight_diff(spark: SparkSession, base_dir: str, base: str = "2026-02-01",
                       candidate: str = "2026-03-01") -> DataFrame:
     """Coefficient-by-coefficient comparison of two versions, with sign flips."""

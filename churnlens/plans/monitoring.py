@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators.feature_table import usable_rows
 from churnlens.operators.monitoring import (
+    FeatureBaseline,
     attribution_shares,
     attributions,
     baseline_profile,
@@ -19,7 +20,7 @@ from churnlens.operators.monitoring import (
 )
 from churnlens.operators.requests import dedupe_requests
 from churnlens.operators.responses import in_sample
-from churnlens.operators.scoring import predict_label, predict_probability
+from churnlens.operators.scoring import LinearModel, predict_label, predict_probability
 from churnlens.plans.serving import load_version, parse_log, parsed_log, request_log
 from churnlens.session import checkpoint_root
 from churnlens.sources.result_tables import replace_result, result_table
@@ -120,7 +121,10 @@ def _stored(hist: DataFrame) -> DataFrame:
 def windowed_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day and feature: drift from the baseline and from the previous day."""
     _, stats, profile = _baseline(spark, base_dir)
-    hist = _stored(histograms(_served(spark, base_dir), stats, ["day"]))
+    return _drift_by_day(_stored(histograms(_served(spark, base_dir), stats, ["day"])), profile, stats)
+
+
+def _drift_by_day(hist: DataFrame, profile: DataFrame, stats: list[FeatureBaseline]) -> DataFrame:
     shares = bin_shares(hist, ["day"])
     day_before = shares.withColumn("day", F.date_add("day", 1))
     previous = distances(day_before, shares, ["day"], stats).select("day", "feature", F.col("drift").alias("drift_previous"))
@@ -174,6 +178,31 @@ def attribution_drift_daily(spark: SparkSession, base_dir: str, model_version: s
     return _daily_attribution(attribution_shares(_served(spark, base_dir), model, stats, ["day"]))
 
 
+def backfill_drift(log: DataFrame, features: DataFrame, model: LinearModel, table: str, first_day: str | None = None,
+                   last_day: str | None = None) -> DataFrame:
+    """Compute the monitoring rows of a range of days from a prediction log and put them in ``table``.
+
+    Both days are included; without them the range is the whole log.  Only the range
+    and the day before it are read.  The table is partitioned by day: days with log
+    rows in the range are replaced, all others stay.  Returns the range's rows.
+    """
+    within = F.lit(True)
+    if first_day:
+        within = F.col("day") >= F.date_sub(F.lit(first_day).cast("date"), 1)
+    if last_day:
+        within = within & (F.col("day") <= F.lit(last_day).cast("date"))
+    stats = baseline_stats(features, CHURN)
+    hist = _stored(histograms(log.filter(within), stats, ["day"], model))
+    drift = _drift_by_day(hist, baseline_profile(features, stats), stats)
+    share = _daily_attribution(histogram_attributions(hist, ["day"])).withColumnRenamed("drift", "attribution_drift").drop("rows")
+    rows = drift.join(share, ["day", "feature"])
+    if first_day:
+        rows = rows.filter(F.col("day") >= F.lit(first_day).cast("date"))
+    rows = rows.select("day", "feature", "rows", "metric", "drift_baseline", "drift_previous", "share", "previous_share", "attribution_drift").checkpoint()
+    (rows.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
+    return rows
+
+
 def drift_alerts(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     """One row per day, feature and kind whose drift exceeds its threshold.
 

@@ -185,7 +185,7 @@ def served_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     parsed = parse_requests(dedupe_requests(read_table(spark, base_dir, "scoring_requests")), CHURN)
     inst = explode_instances(parsed, ["request_id", "received_at"], CHURN).select(
-        "request_id", "received_at", "position", "subscriber_id")
+        "request_id", "received_at", "position", "subscriber_id", *CHURN.names)
     counts = parsed.select("request_id", "instance_count")
     first = (response_log(spark, base_dir).groupBy("request_id")
              .agg(F.min(F.struct("logged_at", "responded_at", "body", "http_status")).alias("_r")))
@@ -205,7 +205,7 @@ def served_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairs.select(
         "request_id", "received_at", "position", "subscriber_id",
         F.when(pred_num.isin(0.0, 1.0), pred_num.cast("int")).alias("prediction"),
-        F.when(is_json_number(prob), F.try_variant_get(prob, "$", "double")).alias("probability_churn"))
+        F.when(is_json_number(prob), F.try_variant_get(prob, "$", "double")).alias("probability_churn"), *CHURN.names)
 
 
 def latest_score_per_subscriber(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from churnlens.operators.monitoring import baseline_profile, baseline_stats, drift_from_baseline
 from churnlens.operators.requests import REQUEST_COLUMNS
 from churnlens.operators.responses import in_sample
-from churnlens.plans.monitoring import _thresholds, judge_days
+from churnlens.plans.monitoring import _thresholds, backfill_drift, judge_days
 from churnlens.plans.serving import load_version
 from churnlens.session import scratch_path
 from churnlens.sources.model_store import load_model
@@ -106,13 +106,19 @@ def stream_request_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
         "request_id", "client_id", "received_at", "http_status", "error_code", "body")
 
 
-def stream_prediction_log(spark: SparkSession, base_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
-    """The append-only prediction log, partitioned by day, each request once."""
+def write_prediction_log(spark: SparkSession, base_dir: str, model_version: str = DEFAULT_VERSION) -> str:
+    """Replay the request log into a new prediction log and return its folder."""
     run = scratch_path(spark, "stream_prediction_log")
     model = load_version(spark, base_dir, model_version)
     stream = _replay(spark, base_dir, "scoring_requests", "ingested_at", run)
     sink = os.path.join(run, "prediction_log")
     _drain(jobs.prediction_log_job(stream, model, CHURN, sink, os.path.join(run, "checkpoint")))
+    return sink
+
+
+def stream_prediction_log(spark: SparkSession, base_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
+    """The append-only prediction log, partitioned by day, each request once."""
+    sink = write_prediction_log(spark, base_dir, model_version)
     return read_sink(spark, sink, "request_id string").select(
         "request_id", "position", "client_id", "received_at", "subscriber_id", "prediction", "probability_churn",
         *CHURN.names)
@@ -156,6 +162,19 @@ def stream_daily_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
         "day", "feature", "bin", "rows")
 
 
+def model_drift_backfill(spark: SparkSession, base_dir: str, first_day: str | None = None, last_day: str | None = None,
+                         model_version: str = DEFAULT_VERSION, log: str | None = None, table: str | None = None) -> DataFrame:
+    """Recompute drift and attribution drift for a range of days of the prediction log, to fill a gap in monitoring.
+
+    ``log`` is the folder of a prediction log (default: one written now from the stored
+    requests), ``table`` the monitoring table whose days are replaced.
+    """
+    run = scratch_path(spark, "model_drift_backfill")
+    log = log or write_prediction_log(spark, base_dir, model_version)
+    return backfill_drift(spark.read.parquet(log), read_table(spark, base_dir, "subscriber_features"),
+                          load_version(spark, base_dir, model_version), table or os.path.join(run, "drift"), first_day, last_day)
+
+
 def late_rows_side_output(spark: SparkSession, run: str) -> DataFrame:
     """Per day, the requests that a histogram or drift stream in folder ``run`` left out as late."""
     return (read_sink(spark, os.path.join(run, "late_rows"), "day date, late_rows bigint")

@@ -114,5 +114,13 @@ def complete_versions(weights: DataFrame, spec: FeatureSpec) -> list[str]:
                   .filter("complete").select("model_version").collect())
 
 
+def weight_arrays(weights: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """``(model_version, weights)`` of every complete version; the last weight is the intercept."""
+    complete = registry_check(weights, spec).filter("complete").select("model_version")
+    ordered = F.array_sort(F.collect_list(F.struct("position", "weight")))
+    return (weights.join(complete, "model_version").groupBy("model_version")
+            .agg(F.transform(ordered, lambda w: w["weight"]).alias("weights")))
+
+
 def models_table(weights: DataFrame, versions: list[str], spec: FeatureSpec) -> list[LinearModel]:
     return [load_model(weights, v, spec) for v in versions]
