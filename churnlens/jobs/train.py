@@ -1,7 +1,8 @@
 """Training job: feature table to a stored model version.
 
-Usage: python -m churnlens.jobs.train <feature_table_path> <model_output_path> [version]
+Usage: python -m churnlens.jobs.train <feature_table> <model_output_path> [version]
 
+The feature table is a table's name, or the path of Parquet files (with a slash).
 Rows that cannot be trained on are counted by reason and excluded; the job
 fails when a class has fewer than 2 usable rows.  The usable rows are split
 80/20 by class with seed 42, the penalised logistic regression is fitted on
@@ -16,6 +17,9 @@ import datetime as dt
 import logging
 import sys
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from churnlens.operators.feature_table import training_readiness
 from churnlens.operators.scoring import LinearModel
 from churnlens.plans.training import train_model
@@ -26,8 +30,20 @@ from churnlens.spec import CHURN
 log = logging.getLogger("churnlens.train")
 
 
-def run_training(spark, features_path: str, output: str, version: str | None = None) -> LinearModel:
-    features = spark.read.parquet(features_path)
+def read_features(spark: SparkSession, source: str) -> DataFrame:
+    """The feature table, by name or path.
+
+    Loaded exports have no subscriber ids.  There the features themselves are the
+    key, so that the split doesn't depend on the order of the rows.
+    """
+    features = spark.read.parquet(source) if "/" in source else spark.table(source)
+    if CHURN.key in features.columns:
+        return features
+    return features.withColumn(CHURN.key, F.concat_ws(":", *[F.col(name).cast("string") for name in CHURN.names]))
+
+
+def run_training(spark, source: str, output: str, version: str | None = None) -> LinearModel:
+    features = read_features(spark, source)
     ready = training_readiness(features, CHURN).collect()
     for r in ready:
         if r.reason != "usable":
@@ -50,7 +66,7 @@ def run_training(spark, features_path: str, output: str, version: str | None = N
 def main(argv: list[str]) -> int:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
     if len(argv) not in (2, 3):
-        log.error("usage: python -m churnlens.jobs.train <feature_table_path> <model_output_path> [version]")
+        log.error("usage: python -m churnlens.jobs.train <feature_table> <model_output_path> [version]")
         return 2
     spark = build_session(app_name="churnlens-train")
     try:

@@ -20,6 +20,16 @@ def test_load_then_train(spark, tmp_path):
     assert len(model.weights) == 13
 
 
+def test_train_from_a_named_table_without_ids(spark, tmp_path):
+    rows = spark.read.parquet(data_dir("sf0.001") + "/subscriber_features.parquet").drop("subscriber_id")
+    models = []
+    for name, table in (("features_in_order", rows), ("features_shuffled", rows.repartition(5, "age"))):
+        table.write.mode("overwrite").saveAsTable(name)
+        models.append(run_training(spark, name, str(tmp_path / "models"), name))
+        spark.sql(f"DROP TABLE {name}")
+    assert models[0].weights == pytest.approx(models[1].weights, abs=1e-6)
+
+
 def test_load_a_folder_of_csv_files(spark, tmp_path):
     names = list(CHURN.required_headers)
     exports = tmp_path / "exports"
