@@ -1,11 +1,9 @@
 """Scoring requests as data: deduplicate, parse, classify, explode, answer.
 
 A request body is ``{"instances": [{feature: value, ...}, ...]}``.  Bodies
-are parsed as VARIANT values; the instances are exploded once into plain
-per-instance columns, and request-level facts are window aggregates over
-each request's own rows.  The deduplication of the log is the only shuffle: it
-hash-partitions by request_id, and every later aggregation and join on
-request_id reuses that partitioning.
+are parsed as VARIANT values.  Requests are classified and answered within their
+own row, from an array of typed instances; only callers that want a row per
+instance explode them.  The deduplication of the log is the only shuffle.
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from churnlens.functions.json_values import (
     numeric_value,
     parse_single_json,
 )
-from churnlens.functions.numbers import is_finite
+from churnlens.functions.numbers import NUMBER_TEXT_PATTERN, is_finite, number_from_text
 from churnlens.operators.scoring import LinearModel, predict_label, predict_probability
 from churnlens.spec import FeatureSpec
 
@@ -121,7 +119,11 @@ def _answer(status: int, code: str | None) -> Column:
 
 
 def _status(any_non_object: Column, absent_everywhere: Column, any_bad: Column) -> Column:
-    """The service's first matching rule, given the request-level facts."""
+    """The service's first matching rule, given the request-level facts.
+
+    An element that isn't an object, or lacks a feature, counts as bad too.  The accepted
+    requests are told first, so the costlier facts are only worked out for refused ones.
+    """
     t = F.col("instances_type")
     missing_feature = ((F.col("instance_count") == 0) | F.coalesce(any_non_object, F.lit(False))
                        | F.coalesce(absent_everywhere, F.lit(False)))
@@ -130,9 +132,9 @@ def _status(any_non_object: Column, absent_everywhere: Column, any_bad: Column)
             .when(~F.col("has_instances"), _answer(400, "invalid_format"))
             .when(t.isin("null", "number", "boolean", "string"), _answer(500, "invalid_value"))
             .when(t == "object", _answer(400, "invalid_format"))
+            .when((F.col("instance_count") > 0) & ~F.coalesce(any_bad, F.lit(False)), _answer(200, None))
             .when(missing_feature, _answer(400, "missing_feature"))
-            .when(F.coalesce(any_bad, F.lit(False)), _answer(500, "invalid_value"))
-            .otherwise(_answer(200, None)))
+            .otherwise(_answer(500, "invalid_value")))
 
 
 def classified_rows(parsed: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -162,36 +164,59 @@ def classified_rows(parsed: DataFrame, spec: FeatureSpec) -> DataFrame:
             .drop("_sc"))
 
 
-def request_rows(rows: DataFrame) -> DataFrame:
-    """One row per request from :func:`classified_rows` (its first row)."""
-    return rows.filter(F.col("position").isNull() | (F.col("position") == 0))
-
-
 def instance_rows(rows: DataFrame) -> DataFrame:
     """The instance rows of :func:`classified_rows`."""
     return rows.filter(F.col("position").isNotNull())
 
 
+def typed_instances(elements: Column, spec: FeatureSpec) -> Column:
+    """Each element's features as an array of doubles, in feature order.
+
+    A feature that the service can't read as a number is null, and so is an element
+    that isn't an object.  Every element is read once as numbers and once as texts:
+    the numbers also accept texts such as ``3d``, which the service refuses, and the
+    texts can't tell ``true`` from ``"true"``.
+    """
+    def read(e: Column, kind: str) -> Column:
+        return F.try_variant_get(e, "$", "struct<" + ", ".join(f"`{n}`: {kind}" for n in spec.request_names) + ">")
+
+    def value(number: Column, text: Column) -> Column:
+        plain = text.rlike(NUMBER_TEXT_PATTERN) | text.isin("true", "false")
+        return F.when(text.isNull(), F.lit(None)).when(plain, number).otherwise(number_from_text(text))
+
+    both = F.transform(elements, lambda e: F.struct(read(e, "double").alias("numbers"), read(e, "string").alias("texts")))
+    return F.transform(both, lambda r: F.when(r["texts"].isNotNull(), F.array(
+        *[value(r["numbers"][n], r["texts"][n]) for n in spec.request_names])))
+
+
 def classify(parsed: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Requests with http_status and error_code by the service's first matching rule."""
-    cols = [c for c in parsed.columns if c not in ("_elements", "is_object")]
-    return request_rows(classified_rows(parsed, spec)).select(*cols, "http_status", "error_code")
+    """Requests with http_status and error_code by the service's first matching rule.
 
+    Each is judged from its own row, without a shuffle, so streams can use it too.
+    ``instances`` holds the typed instances.
+    """
+    instances, elements = F.col("instances"), F.col("_elements")
+    usable = F.forall(instances, lambda x: F.coalesce(F.forall(x, is_finite), F.lit(False)))
+    none = F.array().cast("array<string>")
+    keys = F.flatten(F.transform(elements, lambda e: F.coalesce(F.map_keys(as_object(e)), none)))
+    absent_everywhere = F.size(F.array_except(F.array(*[F.lit(n) for n in spec.request_names]), keys)) > 0
+    judged = _status(F.exists(instances, lambda x: x.isNull()), absent_everywhere, ~usable)
+    return (parsed.withColumn("instances", typed_instances(elements, spec))
+            .withColumn("_sc", judged)
+            .withColumn("http_status", F.col("_sc").getField("s").cast("int"))
+            .withColumn("error_code", F.col("_sc").getField("c").cast("string"))
+            .drop("_sc", "_elements", "is_object"))
 
-def with_predictions(rows: DataFrame, model: LinearModel, spec: FeatureSpec) -> DataFrame:
-    """Add ``predictions``: per request, {prediction, probability_churn} per instance in order.
 
-    A window collect over the request's own rows (at most one body's
-    instances), null unless the request is answered with status 200.
+def with_predictions(requests: DataFrame, model: LinearModel, spec: FeatureSpec) -> DataFrame:
+    """Add ``predictions`` to classified requests: {prediction, probability_churn} per instance in order.
+
+    Null unless the request is answered with status 200.
     """
-    z = model.margin([F.col(f.name) for f in spec.features])
-    item = F.when(F.col("position").isNotNull() & (F.col("http_status") == 200),
-                  F.struct(F.col("position").alias("p"), predict_label(z).alias("prediction"),
-                           predict_probability(z).alias("probability_churn")))
-    ordered = F.sort_array(F.collect_list(item).over(Window.partitionBy("request_id")))
-    preds = F.transform(ordered, lambda e: F.struct(e["prediction"].alias("prediction"),
-                                                    e["probability_churn"].alias("probability_churn")))
-    return rows.withColumn("predictions", F.when(F.col("http_status") == 200, preds))
+    margins = F.transform("instances", lambda x: model.margin([x[i] for i in range(len(spec.features))]))
+    answers = F.transform(margins, lambda z: F.struct(predict_label(z).alias("prediction"),
+                                                      predict_probability(z).alias("probability_churn")))
+    return requests.withColumn("predictions", F.when(F.col("http_status") == 200, answers))
 
 
 def response_body(predictions: Column, error_code: Column) -> Column:
@@ -199,35 +224,3 @@ def response_body(predictions: Column, error_code: Column) -> Column:
     ok = F.to_json(F.struct(predictions.alias("predictions")))
     err = F.to_json(F.struct(F.concat(F.lit("request rejected: "), error_code).alias("error")))
     return F.when(predictions.isNotNull(), ok).otherwise(err)
-
-
-def classify_inline(parsed: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Add http_status and error_code from each request row alone.
-
-    The same rules as :func:`classify`, evaluated with array functions over
-    the request's own elements instead of an aggregation by request_id, so
-    it is a stateless map that streaming queries can apply per micro-batch.
-    """
-    elements = F.col("_elements")
-
-    def feature_absent(name: str):
-        return lambda e: ~F.coalesce(F.map_contains_key(as_object(e), F.lit(name)), F.lit(False))
-
-    def bad(e: Column) -> Column:
-        m = as_object(e)
-        out = F.lit(False)
-        for f in spec.features:
-            out = out | ~is_finite(numeric_value(F.element_at(m, F.lit(f.request))))
-        return out
-
-    absent_everywhere = F.lit(False)
-    for f in spec.features:
-        absent_everywhere = absent_everywhere | F.forall(elements, feature_absent(f.request))
-    flags = (parsed.withColumn("_any_non_object", F.exists(elements, lambda e: as_object(e).isNull()))
-             .withColumn("_absent_everywhere", absent_everywhere)
-             .withColumn("_any_bad", F.exists(elements, bad)))
-    status_code = _status(F.col("_any_non_object"), F.col("_absent_everywhere"), F.col("_any_bad"))
-    return (flags.withColumn("_sc", status_code)
-            .withColumn("http_status", F.col("_sc").getField("s").cast("int"))
-            .withColumn("error_code", F.col("_sc").getField("c").cast("string"))
-            .drop("_sc", "_any_non_object", "_any_bad", "_absent_everywhere"))

@@ -9,11 +9,11 @@ from dataclasses import dataclass
 
 from churnlens.operators.requests import (
     classified_rows,
+    classify,
     dedupe_requests,
     explode_instances,
     instance_rows,
     parse_requests,
-    request_rows,
     response_body,
     with_predictions,
 )
@@ -42,23 +42,27 @@ REQUEST_FIELDS = ["request_id", "client_id", "received_at", "ingested_at", "cont
 
 @dataclass(frozen=True)
 class ParsedLog:
-    """Deduplicated requests classified in one pass, one row per instance.
+    """Deduplicated and parsed requests, seen as requests or as instances.
 
-    ``rows`` holds every instance and a placeholder row for each request
-    without instances, all carrying the request's status (see
-    :func:`classified_rows`).  Requests, instances and served instances are
-    filters of it, so each costs one scan and one shuffle of the log.
+    Either view costs one scan and one shuffle of the log.
     """
 
-    rows: DataFrame
+    parsed: DataFrame
+    spec: FeatureSpec = CHURN
+
+    @property
+    def classified(self) -> DataFrame:
+        """One row per request, with its status and typed instances."""
+        return classify(self.parsed, self.spec)
 
     @property
     def requests(self) -> DataFrame:
-        return request_rows(self.rows).select(*[c for c in REQUEST_FIELDS if c in self.rows.columns])
+        found = self.classified
+        return found.select(*[c for c in REQUEST_FIELDS if c in found.columns])
 
     @property
     def instances(self) -> DataFrame:
-        return instance_rows(self.rows)
+        return instance_rows(classified_rows(self.parsed, self.spec))
 
     def served(self) -> DataFrame:
         """Instances of requests answered with status 200."""
@@ -66,7 +70,7 @@ class ParsedLog:
 
 
 def parse_log(requests: DataFrame, spec: FeatureSpec = CHURN) -> ParsedLog:
-    return ParsedLog(classified_rows(parse_requests(requests, spec), spec))
+    return ParsedLog(parse_requests(requests, spec), spec)
 
 
 def parsed_log(spark: SparkSession, base_dir: str) -> ParsedLog:
@@ -104,7 +108,7 @@ def classify_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def answer_requests(log: ParsedLog, model: LinearModel, spec: FeatureSpec = CHURN) -> DataFrame:
     """The service's response per request: predictions for status 200, else an error."""
-    answered = request_rows(with_predictions(log.rows, model, spec))
+    answered = with_predictions(log.classified, model, spec)
     return answered.select("request_id", "http_status", "error_code", "predictions",
                            response_body(F.col("predictions"), F.col("error_code")).alias("response_body"))
 

@@ -207,8 +207,9 @@ def stream_request_response_join(spark: SparkSession, base_dir: str) -> DataFram
     resp = _replay(spark, base_dir, "scoring_responses", "logged_at", run)
     sink = os.path.join(run, "pairs")
     _drain(jobs.request_response_join_job(req, resp, sink, os.path.join(run, "checkpoint")))
-    return read_sink(spark, sink, "request_id string, client_id string, received_at timestamp, "
-                                  "responded_at timestamp, http_status int, latency_ms double")
+    return jobs.first_responses(read_sink(
+        spark, sink, "request_id string, client_id string, received_at timestamp, ingested_at timestamp, "
+                     "responded_at timestamp, http_status int, latency_ms double"))
 
 
 def stream_late_rows(spark: SparkSession, base_dir: str, delay_s: int = 3600) -> DataFrame:

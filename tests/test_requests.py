@@ -8,7 +8,7 @@ import unicodedata
 import duckdb
 import pytest
 
-from churnlens.operators.requests import classified_rows, classify, classify_inline, dedupe_requests, parse_requests
+from churnlens.operators.requests import classified_rows, classify, dedupe_requests, parse_requests
 from churnlens.plans import serving
 from churnlens.spec import CHURN
 from tests.conftest import data_dir
@@ -91,6 +91,8 @@ CASES = [
     ("application/json", json.dumps({"instances": [{**GOOD, "Age": "abc"}]})),
     ("application/json", json.dumps({"instances": [{**GOOD, "Age": " 4٣ "}]})),
     ("application/json", json.dumps({"instances": [{**GOOD, "Age": True, "extra": 1}]})),
+    *[("application/json", json.dumps({"instances": [GOOD, {**GOOD, "Age": age}]}))
+      for age in (False, "true", "false", "3d", "NaN", "1e2", " .5\n", "\u00a07", "", [5], {}, 10 ** 40, -0.1)],
     ("application/json; charset=utf-8", json.dumps({"instances": [{**GOOD, "age": 1}]})),
     ("application/vnd.churn+json", json.dumps({"instances": [dict(reversed(list(GOOD.items())))]})),
     ("application/json", json.dumps({"instances": [{**GOOD, "Age": 1e308 * 10}]}).replace("Infinity", "1e400")),
@@ -104,10 +106,15 @@ def _frame(spark, rows):
     return spark.createDataFrame(data, schema)
 
 
+def _by_instances(parsed):
+    """The status that the rows of single instances carry, once per request."""
+    return classified_rows(parsed, CHURN).filter("position is null or position = 0")
+
+
 def test_made_up_cases(spark):
     df = _frame(spark, CASES)
     parsed = parse_requests(df, CHURN)
-    for got in (classify(parsed, CHURN), classify_inline(parsed, CHURN)):
+    for got in (classify(parsed, CHURN), _by_instances(parsed)):
         rows = {r.request_id: (r.http_status, r.error_code) for r in got.collect()}
         for i, (ct, b) in enumerate(CASES):
             assert rows[f"r{i}"] == expected(ct, b), (ct, b)
@@ -125,11 +132,11 @@ def test_logged_requests(spark, scale):
     assert not bad, bad[:5]
 
 
-def test_inline_equals_aggregated(spark):
+def test_requests_and_instances_agree(spark):
     base = data_dir("odd")
     parsed = parse_requests(dedupe_requests(spark.read.parquet(f"{base}/scoring_requests.parquet")), CHURN)
     a = classify(parsed, CHURN).select("request_id", "http_status", "error_code")
-    b = classify_inline(parsed, CHURN).select("request_id", "http_status", "error_code")
+    b = _by_instances(parsed).select("request_id", "http_status", "error_code")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
@@ -199,3 +206,10 @@ def test_last_value_of_a_repeated_key_counts(spark):
     rows = spark.createDataFrame([("r", "application/json", body)], "request_id string, content_type string, body string")
     found = classified_rows(parse_requests(rows, CHURN), CHURN).first()
     assert (found.http_status, found.age) == (200, json.loads(body)["instances"][0]["Age"])
+
+
+def test_requests_are_answered_without_sorting_or_a_second_shuffle(spark):
+    log = spark.read.parquet(f"{data_dir('sf0.001')}/scoring_requests.parquet")
+    model = serving.load_version(spark, data_dir("sf0.001"), "2026-03-01")
+    plan = serving.answer_requests(serving.parse_log(dedupe_requests(log)), model)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Generate" not in plan and plan.count("Aggregate") == 1

@@ -3,6 +3,7 @@
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators.monitoring import baseline_stats, histograms
@@ -114,13 +115,14 @@ def test_quarantine_matches_batch(spark):
     assert s.exceptAll(b).count() == 0 and b.exceptAll(s).count() == 0
 
 
-def test_request_response_join_rows_are_right(spark):
-    base = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_request_response_join_rows_are_right(spark, scale):
+    base = data_dir(scale)
     s = streams.stream_request_response_join(spark, base)
     req = dedupe_requests(spark.read.parquet(f"{base}/scoring_requests.parquet")).select(
-        "request_id", "client_id", "received_at")
+        "request_id", "client_id", "received_at", "ingested_at")
     resp = spark.read.parquet(f"{base}/scoring_responses.parquet").select(
-        "request_id", "responded_at", "http_status", "latency_ms")
+        "request_id", "responded_at", "http_status", "latency_ms", "logged_at")
     pairs = req.join(resp, "request_id").filter(
         "responded_at >= received_at and responded_at <= received_at + interval 10 minutes")
     truth = (pairs.groupBy("request_id", "client_id", "received_at")
@@ -128,7 +130,8 @@ def test_request_response_join_rows_are_right(spark):
              .select("request_id", "client_id", "received_at", "f.*"))
     assert s.exceptAll(truth).count() == 0
     assert s.count() == s.select("request_id").distinct().count()
-    assert s.count() >= 0.95 * truth.count()
+    timely = pairs.filter("ingested_at <= received_at + interval 50 minutes and logged_at <= responded_at + interval 50 minutes")
+    assert timely.join(s, "request_id", "left_anti").isEmpty() and not timely.isEmpty()
 
 
 def test_stream_dedupe_first_rows(spark):
