@@ -17,31 +17,17 @@ import datetime as dt
 import logging
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from churnlens.operators.feature_table import training_readiness
 from churnlens.operators.scoring import LinearModel
 from churnlens.plans.training import train_model
 from churnlens.session import build_session
 from churnlens.sources.model_store import load_model, read_saved_models, save_model
+from churnlens.sources.tables import read_features
 from churnlens.spec import CHURN
 
 log = logging.getLogger("churnlens.train")
 
 
-def read_features(spark: SparkSession, source: str) -> DataFrame:
-    """The feature table, by name or path.
-
-    Loaded exports have no subscriber ids.  There the features themselves are the
-    key, so that the split doesn't depend on the order of the rows.
-    """
-    features = spark.read.parquet(source) if "/" in source else spark.table(source)
-    if CHURN.key in features.columns:
-        return features
-    return features.withColumn(CHURN.key, F.concat_ws(":", *[F.col(name).cast("string") for name in CHURN.names]))
-
-
 def run_training(spark, source: str, output: str, version: str | None = None) -> LinearModel:
     features = read_features(spark, source)
     ready = training_readiness(features, CHURN).collect()

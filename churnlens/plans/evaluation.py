@@ -7,18 +7,20 @@ per version) instead of joining rows to a weights table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.numbers import is_finite
 from churnlens.operators.feature_table import usable_rows
 from churnlens.operators.ranking import running_totals
 from churnlens.operators.scoring import LinearModel, predict_probability
+from churnlens.operators.split import stratified_split
 from churnlens.plans.service_levels import served_pairs
 from churnlens.plans.serving import classify_requests
+from churnlens.plans.training import fit_on_training_side, model_from_fit
 from churnlens.sources.model_store import complete_versions, load_model, registry_check, weight_arrays
-from churnlens.sources.tables import read_table
-from churnlens.spec import CHURN
+from churnlens.sources.tables import read_features, read_table, table_path
+from churnlens.spec import CHURN, FeatureSpec
 
 DEFAULT_VERSION = "2026-03-01"
 
@@ -83,6 +85,48 @@ def deployed_model_audit(spark: SparkSession, base_dir: str, tolerance: float =
     return daily.withColumn("closest", F.col("mean_difference") <= least + 1e-9)
 
 
+def compare_on_rows(rows: DataFrame, candidate: LinearModel, weights: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
+    """Candidate and stored versions on the same labelled ``rows``, pair by pair.
+
+    ``candidate_only`` counts the rows that only the candidate predicts correctly,
+    ``model_only`` those that only the other model does.  The candidate's
+    ``model_version`` is null.  The log loss stays finite for any margin.
+    """
+    own = F.array(*[F.lit(float(w)) for w in (*candidate.weights, candidate.intercept)])
+    inputs = F.array(*[F.col(name).cast("double") for name in spec.names], F.lit(1.0))
+
+    def margin(of: Column) -> Column:
+        return F.aggregate(F.zip_with("inputs", of, lambda x, w: x * w), F.lit(0.0), lambda total, part: total + part)
+
+    versions = weight_arrays(weights, spec).agg(F.collect_list(F.struct("model_version", "weights")).alias("stored"))
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("model_version"), own.alias("weights")))
+    models = versions.select(F.concat(itself, "stored").alias("models"), F.lit(True).alias("all"))
+    churned = F.col(spec.label) == 1
+    scored = (rows.select(churned.alias("churned"), inputs.alias("inputs"), F.lit(True).alias("all"))
+              .withColumn("candidate_right", (margin(own) > 0) == F.col("churned"))
+              .join(F.broadcast(models), "all")  # one row with 14 numbers a version
+              .select("churned", "inputs", "candidate_right", F.inline("models"))
+              .withColumn("margin", margin(F.col("weights"))))
+    right = (F.col("margin") > 0) == F.col("churned")
+    against = F.when(F.col("churned"), -F.col("margin")).otherwise(F.col("margin"))
+    loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs("margin")))
+    return (scored.select("model_version", "candidate_right", right.alias("right"), loss.alias("loss"))
+            .groupBy("model_version")
+            .agg(F.count("*").alias("rows"), F.avg(F.col("right").cast("double")).alias("accuracy"),
+                 F.avg("loss").alias("log_loss"), F.count_if(F.col("candidate_right") & ~F.col("right")).alias("candidate_only"),
+                 F.count_if(~F.col("candidate_right") & F.col("right")).alias("model_only")))
+
+
+def model_promotion_check(spark: SparkSession, base_dir: str, features: str | None = None) -> DataFrame:
+    """Retrain, and compare the new model with every complete stored version on the held-out rows.
+
+    ``features`` names another feature table, by name or path.
+    """
+    split = stratified_split(read_features(spark, features or table_path(base_dir, "subscriber_features")), CHURN)
+    candidate = model_from_fit(fit_on_training_side(split), "candidate")
+    return compare_on_rows(split.filter(F.col("side") == "validation"), candidate, _weights(spark, base_dir))
+
+
 def model_weight_diff(spark: SparkSession, base_dir: str, base: str = "2026-02-01",
                       candidate: str = "2026-03-01") -> DataFrame:
     """Coefficient-by-coefficient comparison of two versions, with sign flips."""

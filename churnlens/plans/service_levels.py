@@ -16,6 +16,8 @@ from churnlens.operators.responses import (
     service_levels,
     with_checks,
 )
+from churnlens.operators.service_level_store import add_portion, period_levels, read_store
+from churnlens.session import scratch_path
 from churnlens.sources.tables import read_table
 from churnlens.spec import CHURN
 
@@ -95,6 +97,24 @@ def service_levels_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return service_levels(c, ["window_start"])
 
 
+def service_level_rollup(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Service levels per day, per week and overall, from an hourly store instead of the log.
+
+    Every day of the log by arrival is one portion, read once.  ``store`` names the folder
+    to keep, so that a daily job only adds its own day with ``add_portion``; by default a
+    new store is filled.
+    """
+    log, store = response_log(spark, base_dir), store or scratch_path(spark, "hourly_service_levels")
+    days = [row.day for row in log.select(F.to_date("logged_at").alias("day")).distinct().sort("day").collect()]
+    for day in days:
+        start = F.lit(day).cast("timestamp")
+        arrived = (F.col("logged_at") >= start) & (F.col("logged_at") < start + F.expr("INTERVAL 1 DAY"))
+        add_portion(log.filter(arrived), day.isoformat(), store)
+    if not days:  # an empty log has no period
+        add_portion(log, "none", store)
+    return period_levels(read_store(spark, store))
+
+
 def latency_percentiles_by_client(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact latency percentiles per client and status class."""
     lat = F.col("latency_ms")

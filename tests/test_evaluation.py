@@ -3,7 +3,8 @@
 import duckdb
 import numpy as np
 
-from churnlens.plans import evaluation, traffic
+from churnlens.operators.scoring import LinearModel
+from churnlens.plans import evaluation, traffic, training
 from churnlens.spec import CHURN
 from tests.conftest import data_dir
 
@@ -49,3 +50,30 @@ def test_requests_from_features_round_trip(spark):
     out = traffic.requests_from_features(spark, base, batch=7).orderBy("request_no").collect()
     assert [r.request_no for r in out] == list(range(len(out)))
     assert all(r.instance_count == 7 for r in out[:-1])
+
+
+def test_promotion_check_against_numpy(spark):
+    base = data_dir("sf0.001")
+    got = {r.model_version: r for r in evaluation.model_promotion_check(spark, base).collect()}
+    split = training.split_rows(spark, base)
+    fit = training.fit_on_training_side(split)
+    held_out = split.filter("side = 'validation'").toPandas()
+    x, y = held_out[CHURN.names].to_numpy(dtype=float), held_out.churn.to_numpy() == 1
+    candidate = (x @ np.array(fit.weights) + fit.intercept > 0) == y
+    assert None in got and "2026-03-01" in got and "2026-03-05-rc" not in got
+    for version, r in got.items():
+        w = np.array([*fit.weights, fit.intercept]) if version is None else weights(base, version)
+        z = x @ w[:13] + w[13]
+        right = (z > 0) == y
+        assert (r.rows, r.candidate_only, r.model_only) == (len(y), (candidate & ~right).sum(), (~candidate & right).sum())
+        assert abs(r.accuracy - right.mean()) < 1e-12
+        assert abs(r.log_loss - np.logaddexp(0, np.where(y, -z, z)).mean()) < 1e-9
+        assert abs(got[None].accuracy - r.accuracy - (r.candidate_only - r.model_only) / r.rows) < 1e-12
+
+
+def test_log_loss_is_finite_for_huge_margins(spark):
+    rows = spark.createDataFrame([(1e6, 0), (1e6, 1)], "x double, churn int")
+    rows = rows.select("churn", *[rows.x.alias(name) for name in CHURN.names])
+    stored = spark.read.parquet(f"{data_dir('sf0.001')}/model_weights.parquet").limit(0)
+    found = evaluation.compare_on_rows(rows, LinearModel("new", (1.0,) * 13, 0.0), stored).collect()
+    assert [(r.model_version, r.accuracy, r.log_loss) for r in found] == [(None, 0.5, 6.5e6)]
