@@ -11,7 +11,7 @@ from churnlens.operators.requests import dedupe_requests
 from churnlens.plans import monitoring, serving, streams
 from churnlens.plans.serving import load_version
 from churnlens.spec import CHURN
-from churnlens.streaming import jobs
+from churnlens.streaming import jobs, replay
 from churnlens.streaming.replay import read_slices, stage_slices
 from churnlens.streaming.sinks import read_sink
 from tests.conftest import data_dir
@@ -173,3 +173,21 @@ def test_daily_runs_answer_each_request_once(spark, tmp_path):
     log.limit(0).write.parquet(str(tmp_path / "landing"))
     again = streams.answer_new_requests(spark, str(tmp_path / "landing"), "2026-03-01", weights, responses, checkpoint).first()
     assert tuple(again) == (0, 0, 0) and read_sink(spark, responses, "request_id string").count() == batch.count()
+
+
+def test_a_replayed_slice_is_one_batch_however_its_table_is_stored(spark, tmp_path, monkeypatch):
+    log = spark.read.parquet(f"{data_dir('sf0.001')}/scoring_responses.parquet").repartition(4)
+    for rows_per_file, files in ((50_000, 1), (30, None)):
+        monkeypatch.setattr(replay, "ROWS_PER_FILE", rows_per_file)
+        folder = stage_slices(log, "logged_at", str(tmp_path / str(rows_per_file)))
+        found = {replay.slice_files(spark, os.path.join(folder, name), log.schema) for name in os.listdir(folder)}
+        assert len(found) == 1 and found == {files or max(found)}
+        assert spark.read.schema(log.schema).parquet(f"{folder}/*").exceptAll(log).isEmpty()
+    assert max(found) > 1
+
+
+def test_a_small_stream_keeps_its_state_in_one_partition_per_core(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "scratch_path", lambda spark, purpose: str(tmp_path))
+    streams.stream_dedupe_requests(spark, data_dir("sf0.001"))
+    partitions = [name for name in os.listdir(tmp_path / "checkpoint/state/0") if name.isdigit()]
+    assert len(partitions) == spark.sparkContext.defaultParallelism < int(spark.conf.get("spark.sql.shuffle.partitions"))
