@@ -8,7 +8,14 @@ import unicodedata
 import duckdb
 import pytest
 
-from churnlens.operators.requests import classified_rows, classify, dedupe_requests, parse_requests
+from churnlens.operators.requests import (
+    accepted_instances,
+    classified_rows,
+    classify,
+    dedupe_requests,
+    instance_rows,
+    parse_requests,
+)
 from churnlens.plans import serving
 from churnlens.spec import CHURN
 from tests.conftest import data_dir
@@ -213,3 +220,12 @@ def test_requests_are_answered_without_sorting_or_a_second_shuffle(spark):
     model = serving.load_version(spark, data_dir("sf0.001"), "2026-03-01")
     plan = serving.answer_requests(serving.parse_log(dedupe_requests(log)), model)._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan and "Generate" not in plan and plan.count("Aggregate") == 1
+
+
+def test_accepted_instances_are_read_without_a_shuffle(spark):
+    log = dedupe_requests(spark.read.parquet(f"{data_dir('sf0.001')}/scoring_requests.parquet")).checkpoint()
+    cols = ["request_id", "position", CHURN.key, *CHURN.names]
+    got = accepted_instances(log, ["request_id"], CHURN).select(*cols)
+    want = instance_rows(classified_rows(parse_requests(log, CHURN), CHURN)).filter("http_status = 200").select(*cols)
+    assert not got.isEmpty() and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
