@@ -13,8 +13,10 @@ from churnlens.operators.requests import (
     classified_rows,
     classify,
     dedupe_requests,
+    explode_instances,
     instance_rows,
     parse_requests,
+    rejected_requests,
 )
 from churnlens.plans import serving
 from churnlens.spec import CHURN
@@ -229,3 +231,12 @@ def test_accepted_instances_are_read_without_a_shuffle(spark):
     want = instance_rows(classified_rows(parse_requests(log, CHURN), CHURN)).filter("http_status = 200").select(*cols)
     assert not got.isEmpty() and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_bodies_are_read_once_for_instances_and_for_refusals(spark):
+    log = dedupe_requests(spark.read.parquet(f"{data_dir('odd')}/scoring_requests.parquet")).checkpoint()
+    refused = rejected_requests(log, ["request_id"], CHURN)
+    judged = classify(parse_requests(log, CHURN), CHURN).select("request_id", "http_status", "error_code")
+    assert sorted(refused.collect()) == sorted(r for r in judged.collect() if r.http_status != 200)
+    for rows in (refused, explode_instances(parse_requests(log, CHURN), ["request_id"], CHURN)):
+        assert "Filter" not in rows._jdf.queryExecution().optimizedPlan().toString()  # it would read each body again
