@@ -16,7 +16,6 @@ from churnlens.operators.ranking import running_totals
 from churnlens.operators.scoring import LinearModel, predict_probability
 from churnlens.operators.split import stratified_split
 from churnlens.plans.service_levels import served_pairs
-from churnlens.plans.serving import classify_requests
 from churnlens.plans.training import fit_on_training_side, model_from_fit
 from churnlens.sources.model_store import complete_versions, load_model, registry_check, weight_arrays
 from churnlens.sources.tables import read_features, read_table, table_path
@@ -68,8 +67,7 @@ def deployed_model_audit(spark: SparkSession, base_dir: str, tolerance: float =
     Versions are rows, not columns, so the plan is the same for any number of them.
     ``closest`` marks the versions with the day's smallest mean difference.
     """
-    accepted = classify_requests(spark, base_dir).filter("http_status = 200").select("request_id")
-    served = served_pairs(spark, base_dir).filter(F.col("probability_churn").between(0, 1)).join(accepted, "request_id", "left_semi")
+    served = served_pairs(spark, base_dir, accepted=True).filter(F.col("probability_churn").between(0, 1))
     inputs = F.array(*[F.col(name) for name in CHURN.names], F.lit(1.0))
     versions = weight_arrays(read_table(spark, base_dir, "model_weights"), CHURN)
     every = versions.agg(F.collect_list(F.struct("model_version", "weights")).alias("versions")).withColumn("all", F.lit(True))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlens.functions.json_values import as_object, is_json_number
-from churnlens.operators.requests import dedupe_requests, explode_instances, parse_requests
+from churnlens.functions.json_values import as_object, is_json_number, number_field
+from churnlens.operators.requests import classify, dedupe_requests, instance_keys, parse_requests
 from churnlens.operators.ranking import exact_quantiles
 from churnlens.operators.responses import (
     error_text,
@@ -196,36 +196,34 @@ def daily_prediction_mix(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.when(F.col("_np") > 0, F.col("_sp") / F.col("_np")).alias("mean_probability"))
 
 
-def served_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+def served_pairs(spark: SparkSession, base_dir: str, accepted: bool = False) -> DataFrame:
     """Request instances paired with the element of the first response that answers them.
 
     The first response per request (earliest logged_at, responded_at, body)
     must have status 200 and as many predictions as the request has
-    instances; element i answers instance i.
+    instances; element i answers instance i.  Both logs are joined a row per
+    request, and the pairs are made within that row.
+
+    With ``accepted``, only requests that should be answered with status 200
+    count, and the pairs also have the instance's features.
     """
-    parsed = parse_requests(dedupe_requests(read_table(spark, base_dir, "scoring_requests")), CHURN)
-    inst = explode_instances(parsed, ["request_id", "received_at"], CHURN).select(
-        "request_id", "received_at", "position", "subscriber_id", *CHURN.names)
-    counts = parsed.select("request_id", "instance_count")
     first = (response_log(spark, base_dir).groupBy("request_id")
-             .agg(F.min(F.struct("logged_at", "responded_at", "body", "http_status")).alias("_r")))
-    first = (first.select("request_id", F.col("_r.http_status").alias("_status"),
-                          predictions_of(F.col("_r.body")).alias("_preds"))
-             .join(counts, "request_id")
-             .filter((F.col("_status") == 200) & (F.size("_preds") == F.col("instance_count")))
-             .select("request_id", "_preds"))
-    pairs = inst.join(first, "request_id").withColumn("_p", F.element_at("_preds", F.col("position") + 1))
-
-    def member(name):
-        return F.element_at(as_object(F.col("_p")), F.lit(name))
-
-    pred = member("prediction")
-    prob = member("probability_churn")
-    pred_num = F.when(is_json_number(pred), F.try_variant_get(pred, "$", "double"))
-    return pairs.select(
-        "request_id", "received_at", "position", "subscriber_id",
-        F.when(pred_num.isin(0.0, 1.0), pred_num.cast("int")).alias("prediction"),
-        F.when(is_json_number(prob), F.try_variant_get(prob, "$", "double")).alias("probability_churn"), *CHURN.names)
+             .agg(F.min(F.struct("logged_at", "responded_at", "body", "http_status")).alias("_r"))
+             .filter(F.col("_r.http_status") == 200).select("request_id", F.col("_r.body").alias("_answer")))
+    answered = parse_requests(dedupe_requests(read_table(spark, base_dir, "scoring_requests")).join(first, "request_id"), CHURN)
+    answers = F.transform(predictions_of(F.col("_answer")), lambda e: F.struct(
+        number_field(e, "prediction").alias("class"), number_field(e, "probability_churn").alias("probability")))
+    answered = answered.withColumn("_ids", instance_keys(F.col("_elements"), CHURN)).withColumn("_answers", answers)
+    matching, parts = F.size("_answers") == F.col("instance_count"), [F.col("_ids").alias("id"), F.col("_answers").alias("answer")]
+    if accepted:
+        answered = classify(answered, CHURN)
+        matching, parts = matching & (F.col("http_status") == 200), [*parts, F.col("instances").alias("features")]
+    pairs = answered.select("request_id", "received_at", F.posexplode(F.when(matching, F.arrays_zip(*parts))).alias("position", "_p"))
+    label = F.col("_p.answer.class")
+    features = [F.col("_p.features")[i].alias(name) for i, name in enumerate(CHURN.names)] if accepted else []
+    return pairs.select("request_id", "received_at", F.col("position").cast("int").alias("position"), F.col("_p.id").alias(CHURN.key),
+                        F.when(label.isin(0.0, 1.0), label.cast("int")).alias("prediction"),
+                        F.col("_p.answer.probability").alias("probability_churn"), *features)
 
 
 def latest_score_per_subscriber(spark: SparkSession, base_dir: str) -> DataFrame:

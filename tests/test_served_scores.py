@@ -72,3 +72,10 @@ def test_latest_scores_and_daily_flips(spark, scale):
                 flips.add((subscriber, day, before, found[before][1], found[day][1]))
     result = service_levels.score_flips_daily(spark, base)
     assert {tuple(r) for r in result.select("subscriber_id", "day", "previous_day", "previous_prediction", "prediction").collect()} == flips
+
+
+def test_each_log_is_read_once_for_served_pairs(spark):
+    for accepted in (False, True):
+        pairs = service_levels.served_pairs(spark, data_dir("sf0.001"), accepted)
+        plan = pairs._jdf.queryExecution().optimizedPlan()
+        assert plan.collectLeaves().size() == 2
