@@ -240,3 +240,9 @@ def test_bodies_are_read_once_for_instances_and_for_refusals(spark):
     assert sorted(refused.collect()) == sorted(r for r in judged.collect() if r.http_status != 200)
     for rows in (refused, explode_instances(parse_requests(log, CHURN), ["request_id"], CHURN)):
         assert "Filter" not in rows._jdf.queryExecution().optimizedPlan().toString()  # it would read each body again
+
+
+def test_the_plan_reads_numbers_once_and_not_once_per_feature(spark):
+    log = spark.createDataFrame([], "request_id string, content_type string, body string")
+    plan = classify(parse_requests(log, CHURN), CHURN)._jdf.queryExecution().analyzed().toString()
+    assert 0 < plan.count("regexp_replace") < len(CHURN.features)
