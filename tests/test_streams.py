@@ -191,3 +191,19 @@ def test_a_small_stream_keeps_its_state_in_one_partition_per_core(spark, tmp_pat
     streams.stream_dedupe_requests(spark, data_dir("sf0.001"))
     partitions = [name for name in os.listdir(tmp_path / "checkpoint/state/0") if name.isdigit()]
     assert len(partitions) == spark.sparkContext.defaultParallelism < int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_staging_reads_the_log_once_however_many_slices_it_makes(spark, tmp_path):
+    log = spark.read.parquet(f"{data_dir('sf0.001')}/scoring_requests.parquet")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    folder = stage_slices(log.mapInArrow(counted, log.schema), "ingested_at", str(tmp_path / "staged"))
+    assert read.value == 2 * log.count()  # once for the span of time, once for the slices
+    staged = [spark.read.schema(log.schema).parquet(f"{folder}/{name}") for name in sorted(os.listdir(folder))]
+    spans = [s.agg(F.min("ingested_at"), F.max("ingested_at")).first() for s in staged]
+    assert len(spans) == 8 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
