@@ -13,7 +13,7 @@ from churnlens.plans.serving import load_version
 from churnlens.spec import CHURN
 from churnlens.streaming import jobs, replay
 from churnlens.streaming.replay import read_slices, stage_slices
-from churnlens.streaming.sinks import read_sink
+from churnlens.streaming.sinks import read_sink, write_batch
 from tests.conftest import data_dir
 
 COLS = ["request_id", "http_status", "error_code", "predictions"]
@@ -207,3 +207,24 @@ def test_staging_reads_the_log_once_however_many_slices_it_makes(spark, tmp_path
     staged = [spark.read.schema(log.schema).parquet(f"{folder}/{name}") for name in sorted(os.listdir(folder))]
     spans = [s.agg(F.min("ingested_at"), F.max("ingested_at")).first() for s in staged]
     assert len(spans) == 8 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_a_batch_is_written_by_the_tasks_that_hold_its_rows(spark, tmp_path):
+    rows = spark.range(0, 300, 1, 3).select("id", F.lit("2026-03-01").cast("date").alias("day"), F.spark_partition_id().alias("task"))
+    write_batch(rows, str(tmp_path / "sink"), 0, ("day",))
+    files = spark.read.parquet(str(tmp_path / "sink")).groupBy(F.input_file_name()).agg(F.count_distinct("task"), F.count("*"))
+    assert sorted(tuple(r)[1:] for r in files.collect()) == [(1, 100)] * 3
+
+
+def test_of_copies_that_arrive_together_the_earliest_stays(spark, tmp_path):
+    # Rows made up for the test.
+    rows = [("a", "c", 5, 9, None, "late"), ("a", "c", 5, 7, "t", "x"), ("a", "c", 5, 7, "t", None), ("b", "c", 5, 8, "t", "only")]
+    log = spark.createDataFrame(rows, "request_id string, client_id string, r long, i long, content_type string, body string").select(
+        "request_id", "client_id", F.timestamp_seconds("r").alias("received_at"), F.timestamp_seconds("i").alias("ingested_at"),
+        "content_type", "body")
+    log.coalesce(1).write.parquet(str(tmp_path / "landing"))
+    q = jobs.dedupe_job(read_slices(spark, str(tmp_path / "landing"), log.schema), str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+    q.processAllAvailable()
+    q.stop()
+    kept = spark.read.parquet(str(tmp_path / "sink")).select("request_id", F.unix_seconds("ingested_at"), "body").collect()
+    assert sorted(map(tuple, kept)) == [("a", 7, None), ("b", 8, "only")]
