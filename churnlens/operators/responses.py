@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.functions.json_values import as_object, is_json_number, number_field, parse_single_json
+from churnlens.functions.json_values import as_object, is_json_number, json_part, number_field, parse_single_json
 
 FAILURE_RATE_LIMIT = 0.01
 P95_LIMIT_MS = 2000.0
@@ -21,7 +21,7 @@ MIN_SUCCESSES = 10
 
 def predictions_of(body: Column) -> Column:
     """The 'predictions' array of a JSON object body, else null."""
-    return F.try_variant_get(parse_single_json(body), "$.predictions", "array<variant>")
+    return json_part(body, ".predictions", "array<variant>")
 
 
 def with_checks(responses: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlens.functions.json_values import as_object, is_json_number, number_field
+from churnlens.functions.json_values import as_object, is_json_number, json_number
 from churnlens.operators.requests import classify, dedupe_requests, instance_keys, parse_requests
 from churnlens.operators.ranking import exact_quantiles
 from churnlens.operators.responses import (
@@ -211,8 +211,10 @@ def served_pairs(spark: SparkSession, base_dir: str, accepted: bool = False) ->
              .agg(F.min(F.struct("logged_at", "responded_at", "body", "http_status")).alias("_r"))
              .filter(F.col("_r.http_status") == 200).select("request_id", F.col("_r.body").alias("_answer")))
     answered = parse_requests(dedupe_requests(read_table(spark, base_dir, "scoring_requests")).join(first, "request_id"), CHURN)
-    answers = F.transform(predictions_of(F.col("_answer")), lambda e: F.struct(
-        number_field(e, "prediction").alias("class"), number_field(e, "probability_churn").alias("probability")))
+    members = F.transform(predictions_of(F.col("_answer")), lambda e: F.struct(*[
+        F.try_variant_get(e, f"$.{name}", "variant").alias(name) for name in ("prediction", "probability_churn")]))
+    answers = F.transform(members, lambda m: F.struct(
+        json_number(m["prediction"]).alias("class"), json_number(m["probability_churn"]).alias("probability")))
     answered = answered.withColumn("_ids", instance_keys(F.col("_elements"), CHURN)).withColumn("_answers", answers)
     matching, parts = F.size("_answers") == F.col("instance_count"), [F.col("_ids").alias("id"), F.col("_answers").alias("answer")]
     if accepted:

@@ -1,5 +1,6 @@
 """Scores read from the response log, against plain Python over both logs."""
 
+import re
 from collections import defaultdict
 
 import pytest
@@ -79,3 +80,9 @@ def test_each_log_is_read_once_for_served_pairs(spark):
         pairs = service_levels.served_pairs(spark, data_dir("sf0.001"), accepted)
         plan = pairs._jdf.queryExecution().optimizedPlan()
         assert plan.collectLeaves().size() == 2
+
+
+@pytest.mark.parametrize("query", [service_levels.latest_score_per_subscriber, service_levels.score_flips_daily])
+def test_each_body_is_parsed_once(spark, query):
+    plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("parse_?json", plan, re.IGNORECASE)) == 2  # a request's and its response's
