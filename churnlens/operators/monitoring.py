@@ -77,9 +77,10 @@ def baseline_profile(features: DataFrame, stats: list[FeatureBaseline]) -> DataF
         for b in stats])))
     counts = binned.groupBy("feature", "bin").agg(F.count("*").alias("rows"))
     total = F.sum("rows").over(Window.partitionBy("feature"))
-    info = features.sparkSession.createDataFrame(
-        [(b.request, "categorical" if b.categorical else "binned", b.low, b.high, b.mean) for b in stats],
-        "feature string, kind string, _lo double, _hi double, mean double")
+    info = features.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(b.request).alias("feature"), F.lit("categorical" if b.categorical else "binned").alias("kind"),
+                 *[F.lit(v).cast("double").alias(c) for c, v in (("_lo", b.low), ("_hi", b.high), ("mean", b.mean))])
+        for b in stats])))
     width = (F.col("_hi") - F.col("_lo")) / BINS
     edge = (F.col("kind") == "binned") & (F.col("bin") >= 0)
     return (counts.withColumn("share", F.col("rows") / total).join(info, "feature")

@@ -68,7 +68,7 @@ def _thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
     t = read_table(spark, base_dir, "drift_thresholds")
     d = t.filter(F.col("feature") == "*").select("drift_threshold", "attribution_threshold", "min_rows").first()
     dd, da, dm = (d["drift_threshold"], d["attribution_threshold"], d["min_rows"]) if d else (None, None, None)
-    names = t.sparkSession.createDataFrame([(f.request,) for f in CHURN.features], "feature string")
+    names = t.sparkSession.range(1).select(F.explode(F.array(*[F.lit(f.request) for f in CHURN.features])).alias("feature"))
     return (names.join(t.filter(F.col("feature") != "*"), "feature", "left")
             .select("feature",
                     F.coalesce("drift_threshold", F.lit(dd).cast("double")).alias("drift_threshold"),

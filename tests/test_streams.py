@@ -6,6 +6,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from churnlens.operators import requests as request_operators
 from churnlens.operators.monitoring import baseline_stats, histograms
 from churnlens.operators.requests import dedupe_requests
 from churnlens.plans import monitoring, serving, streams
@@ -228,3 +229,15 @@ def test_of_copies_that_arrive_together_the_earliest_stays(spark, tmp_path):
     q.stop()
     kept = spark.read.parquet(str(tmp_path / "sink")).select("request_id", F.unix_seconds("ingested_at"), "body").collect()
     assert sorted(map(tuple, kept)) == [("a", 7, None), ("b", 8, "only")]
+
+
+def test_bodies_are_read_in_one_plan_for_all_batches_of_the_drift_stream(spark, monkeypatch):
+    planned = []
+
+    def parse(requests, spec, parse_requests=request_operators.parse_requests):
+        planned.append(requests.isStreaming)
+        return parse_requests(requests, spec)
+
+    monkeypatch.setattr(request_operators, "parse_requests", parse)
+    assert streams.drift_monitor_stream(spark, data_dir("sf0.001")).count() >= 0
+    assert planned == [True]
