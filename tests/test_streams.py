@@ -241,3 +241,20 @@ def test_bodies_are_read_in_one_plan_for_all_batches_of_the_drift_stream(spark,
     monkeypatch.setattr(request_operators, "parse_requests", parse)
     assert streams.drift_monitor_stream(spark, data_dir("sf0.001")).count() >= 0
     assert planned == [True]
+
+
+def test_the_backfill_loads_its_model_once_and_runs_no_empty_batch(spark, tmp_path, monkeypatch):
+    loaded, batches = [], []
+
+    def load(*args, load_version=load_version):
+        loaded.append(args)
+        return load_version(*args)
+
+    def write(rows, path, batch_id, *args, write_batch=write_batch):
+        batches.append(batch_id)
+        write_batch(rows, path, batch_id, *args)
+
+    monkeypatch.setattr(streams, "load_version", load)
+    monkeypatch.setattr(jobs, "write_batch", write)
+    assert streams.model_drift_backfill(spark, data_dir("sf0.001"), table=str(tmp_path / "drift")).count() > 0
+    assert len(loaded) == 1 and batches == list(range(8))
